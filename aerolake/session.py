@@ -43,6 +43,7 @@ def build_session(master: str = "local[*]", app: str = "aerolake", shuffle_parti
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in RUNTIME_CONF.items():

@@ -1,13 +1,18 @@
 """Column expressions shared by every job.
 
-All of them are built from Spark's own SQL functions, so they run inside
-whole-stage code generation and never leave the JVM.
+All but the IEEE-754 byte codec are built from Spark's own SQL functions and
+run inside whole-stage code generation.  Spark has no function exposing a
+double's bit pattern, so that codec is an Arrow-batched pandas UDF; it only
+touches the few cells written to or read from the latest-value store.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # ISO-8601 date-time accepted by the lenient parser: date, 'T', time, an
 # optional fraction and an optional 'Z' or +hh:mm / -hh:mm offset.
@@ -153,51 +158,30 @@ def bytes_to_long(b) -> Column:
     return F.when(F.length(c) == 8, F.conv(F.hex(c), 16, -10).cast("bigint"))
 
 
-_TWO52 = float(2 ** 52)
-
-
-def double_to_bits(x) -> Column:
-    """IEEE-754 bit pattern of a double, as a bigint (NaN is canonical)."""
-    d = _col(x).cast("double")
-    ax = F.abs(d)
-    negative = (d < 0) | ((d == 0) & (d.cast("string") == "-0.0"))
-    e0 = F.floor(F.log2(ax))
-    e1 = F.when(ax / F.pow(F.lit(2.0), e0) >= 2, e0 + 1).when(ax / F.pow(F.lit(2.0), e0) < 1, e0 - 1).otherwise(e0)
-    normal_mant = ((ax / F.pow(F.lit(2.0), e1) - 1) * F.lit(_TWO52)).cast("bigint")
-    normal = F.shiftleft((e1 + 1023).cast("bigint"), 52).bitwiseOR(normal_mant)
-    subnormal = (ax / F.pow(F.lit(2.0), F.lit(-1074))).cast("bigint")
-    magnitude = (
-        F.when(F.isnan(d), F.lit(0x7FF8000000000000))
-        .when(ax == F.lit(float("inf")), F.lit(0x7FF0000000000000))
-        .when(ax == 0, F.lit(0))
-        .when(ax < F.lit(2.0 ** -1022), subnormal)
-        .otherwise(normal)
-    ).cast("bigint")
-    sign = F.when(negative & ~F.isnan(d), F.lit(-(2 ** 63))).otherwise(F.lit(0)).cast("bigint")
-    return F.when(d.isNull(), None).otherwise(magnitude.bitwiseOR(sign))
-
-
-def bits_to_double(bits) -> Column:
-    """The double whose IEEE-754 bit pattern is the given bigint."""
-    b = _col(bits).cast("bigint")
-    exp = F.shiftright(b, 52).bitwiseAND(F.lit(0x7FF))
-    mant = b.bitwiseAND(F.lit((1 << 52) - 1))
-    magnitude = (
-        F.when(exp == 0, mant.cast("double") * F.pow(F.lit(2.0), F.lit(-1074)))
-        .when((exp == 2047) & (mant == 0), F.lit(float("inf")))
-        .when(exp == 2047, F.lit(float("nan")))
-        .otherwise((F.lit(1.0) + mant.cast("double") / F.lit(_TWO52)) * F.pow(F.lit(2.0), exp - 1023))
-    )
-    return F.when(b.isNull(), None).when(b < 0, -magnitude).otherwise(magnitude)
+@F.pandas_udf(T.BinaryType())
+def _double_to_bytes(values: pd.Series) -> pd.Series:
+    """Big-endian IEEE-754 bytes of each double, vectorised over an Arrow batch."""
+    raw = values.to_numpy(dtype="float64", na_value=np.nan).astype(">f8").tobytes()
+    out = pd.Series([raw[i * 8:(i + 1) * 8] for i in range(len(values))], dtype=object)
+    return out.where(values.notna(), None)
+
+
+@F.pandas_udf(T.DoubleType())
+def _bytes_to_double(values: pd.Series) -> pd.Series:
+    """Doubles from 8-byte big-endian IEEE-754 values; other lengths give null."""
+    ok = values.map(lambda b: b is not None and len(b) == 8)
+    buf = b"".join(b if good else b"\x00" * 8 for b, good in zip(values, ok))
+    decoded = pd.Series(np.frombuffer(buf, dtype=">f8").astype("float64"), index=values.index)
+    return decoded.where(ok, None)
 
 
 def double_to_bytes(x) -> Column:
     """8-byte big-endian IEEE-754 encoding of a double."""
-    return long_to_bytes(double_to_bits(x))
+    return _double_to_bytes(_col(x).cast("double"))
 
 
 def bytes_to_double(b) -> Column:
-    return bits_to_double(bytes_to_long(b))
+    return _bytes_to_double(_col(b))
 
 
 def bool_to_byte(x) -> Column:

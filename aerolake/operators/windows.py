@@ -25,6 +25,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.session import checkpoint_dir
+
 CTX = "_ctx"
 CHUNK = "_chunk"
 
@@ -37,6 +39,7 @@ def sequence_window(
     history: int,
     features: Callable[[Window], dict[str, Column]],
     carry: Sequence[str],
+    materialize: bool = True,
 ) -> DataFrame:
     """Add window features computed over each key's full ordered sequence.
 
@@ -45,9 +48,16 @@ def sequence_window(
     ``features(w)`` returns the new columns given the row window ``w``; frames
     must reach back at most ``history`` rows.  ``carry`` lists the columns the
     features read, which are copied for context rows.
+
+    The input is read twice (rows and tails), so by default it is checkpointed
+    once to the shared checkpoint folder; otherwise its whole lineage (scans,
+    joins) would run twice.
     """
     keys, order = list(keys), list(order)
     base = df.withColumn(CHUNK, chunk)
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        base = base.checkpoint(eager=True)
     part = [*keys, CHUNK]
     asc = [F.col(c).asc_nulls_first() for c in order]
     desc = [F.col(c).desc_nulls_last() for c in order]
@@ -109,10 +119,11 @@ def gold_window_features(w: Window) -> dict[str, Column]:
 
 
 def add_gold_features(df: DataFrame, keys: Sequence[str] = ("lat", "lon"),
-                      order: Sequence[str] = ("event_ts",), chunk_seconds: int = 3600) -> DataFrame:
+                      order: Sequence[str] = ("event_ts",), chunk_seconds: int = 3600,
+                      materialize: bool = True) -> DataFrame:
     """Gold lag/rolling features per key (or over all rows when ``keys`` is empty)."""
     chunk = F.floor(F.unix_seconds(F.col("event_ts")) / F.lit(chunk_seconds)).cast("bigint")
     return sequence_window(
         df, keys, order, chunk, history=FRAME - 1, features=gold_window_features,
-        carry=[*keys, *FEATURE_INPUTS],
+        carry=[*keys, *FEATURE_INPUTS], materialize=materialize,
     )

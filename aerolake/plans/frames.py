@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.feeds import FEEDS
 from aerolake.plans import lakehouse as L
-from aerolake.session import tune
+from aerolake.session import tune, work_root
 from aerolake.sources import tables
 
 
@@ -25,7 +25,9 @@ def silver(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, source_dir: str, **kwargs) -> DataFrame:
+    """Gold rows; the aligned base is staged as Parquet in a fresh shared folder."""
     tune(spark)
+    kwargs.setdefault("stage_dir", f"{work_root(spark, 'gold-base')}/aligned")
     return L.gold_features(
         silver(spark, source_dir, "weather"), silver(spark, source_dir, "traffic"),
         silver(spark, source_dir, "air"), **kwargs,

@@ -41,6 +41,9 @@ class Lakehouse:
     def gold(self) -> str:
         return f"{self.root.rstrip('/')}/gold/{GOLD_TABLE}"
 
+    def staging(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/_staging/{name}"
+
 
 # --- silver -----------------------------------------------------------------------
 
@@ -86,14 +89,21 @@ def gold_base(weather: DataFrame, traffic: DataFrame, air: DataFrame, tolerance_
 
 
 def gold_features(weather: DataFrame, traffic: DataFrame, air: DataFrame, keys=("lat", "lon"),
-                  order=("event_ts",), chunk_seconds: int = 3600, air_match: str = "exact") -> DataFrame:
+                  order=("event_ts",), chunk_seconds: int = 3600, air_match: str = "exact",
+                  stage_dir: str | None = None) -> DataFrame:
     """The gold feature rows: aligned readings plus per-site sequence features.
 
     ``keys=()`` with ``order=("event_ts_sec", "event_ts", "lat", "lon")`` gives
-    one sequence over all sites instead of one per site.
+    one sequence over all sites instead of one per site.  The aligned rows are
+    read twice by the sequence windows, so they are materialised once: written
+    as Parquet to ``stage_dir`` when given, else checkpointed.
     """
     base = gold_base(weather, traffic, air, air_match=air_match)
-    feats = windows.add_gold_features(base, keys=keys, order=order, chunk_seconds=chunk_seconds)
+    if stage_dir is not None:
+        base.write.mode("overwrite").parquet(stage_dir)
+        base = base.sparkSession.read.schema(base.schema).parquet(stage_dir)
+    feats = windows.add_gold_features(base, keys=keys, order=order, chunk_seconds=chunk_seconds,
+                                      materialize=stage_dir is None)
     return feats.withColumn("event_date", C.event_date("event_ts")).select(*GOLD_COLUMNS)
 
 
@@ -122,7 +132,7 @@ def build_gold(spark: SparkSession, house: Lakehouse, chunk_seconds: int = 3600)
     tune(spark)
     gold = gold_features(
         read_silver(spark, house, "weather"), read_silver(spark, house, "traffic"),
-        read_silver(spark, house, "air"), chunk_seconds=chunk_seconds,
+        read_silver(spark, house, "air"), chunk_seconds=chunk_seconds, stage_dir=house.staging("gold_base"),
     )
     tables.write_partitioned(gold, house.gold())
     return tables.read_partitioned(spark, house.gold(), gold.schema)
@@ -141,7 +151,8 @@ def build_gold_incremental(spark: SparkSession, house: Lakehouse, start_date: st
     weather = tables.filter_dates(read_silver(spark, house, "weather"), None, end_date)
     traffic = read_silver(spark, house, "traffic").where(F.col("event_date") <= end_plus)
     air = read_silver(spark, house, "air").where(F.col("event_date") <= end_plus)
-    gold = gold_features(weather, traffic, air, chunk_seconds=chunk_seconds)
+    gold = gold_features(weather, traffic, air, chunk_seconds=chunk_seconds,
+                         stage_dir=house.staging("gold_base_incremental"))
     in_range = tables.filter_dates(gold, start_date, end_date)
     tables.write_partitioned(in_range, house.gold(), replace="touched")
     written = tables.read_partitioned(spark, house.gold(), gold.schema)

@@ -19,6 +19,11 @@ DERIVED = {
     "air_quality_clean": "silver_air",
     "uv_clean": "silver_uv",
     "gold_features": "gold_features",
+    "quarantine_bad_readings": "quarantine_bad_readings",
+    "weather_parsed": "weather_parsed",
+    "traffic_parsed": "traffic_parsed",
+    "air_parsed": "air_parsed",
+    "uv_parsed": "uv_parsed",
 }
 
 
@@ -47,5 +52,10 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
+HELPERS = {"weather_parsed", "traffic_parsed", "air_parsed", "uv_parsed"}
+
+
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    """Names of the queries with reference SQL (helper views excluded)."""
+    names = (p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(n for n in names if n not in HELPERS)

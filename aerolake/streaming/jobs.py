@@ -198,18 +198,37 @@ def plain_time(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.timestamp_micros(F.unix_micros(F.col(column))))
 
 
+def _bucket_pair(left_time: F.Column, right_time: F.Column, tolerance_s: int) -> tuple[F.Column, F.Column]:
+    """Time-bucket keys for an interval join: one bucket per left row, up to two per right row."""
+    width = 2 * tolerance_s
+    left_bucket = F.floor(F.unix_seconds(left_time) / width)
+    right_buckets = F.explode(F.array_distinct(F.array(
+        F.floor((F.unix_seconds(right_time) - tolerance_s) / width),
+        F.floor((F.unix_seconds(right_time) + tolerance_s) / width),
+    )))
+    return left_bucket, right_buckets
+
+
 def attach_stream(left: DataFrame, right: DataFrame, columns: dict[str, str], time_alias: str,
-                  tolerance_s: int = 120, key=("lat", "lon"), left_time: str = "event_ts") -> DataFrame:
-    """Left interval join keeping every match within the tolerance; no match gives nulls."""
+                  tolerance_s: int = 120, key=("lat", "lon"), left_time: str = "event_ts",
+                  how: str = "leftOuter") -> DataFrame:
+    """Interval join keeping every match within the tolerance (left outer: no match gives nulls).
+
+    The join key carries a time bucket as in the batch band join, so each
+    left row meets each right row in exactly one bucket.
+    """
     key = list(key)
+    lb, rb = _bucket_pair(F.col(left_time), F.col("event_ts"), tolerance_s)
+    l = left.withColumn("_lb", lb)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key], F.col("event_ts").alias(time_alias),
-                     *[F.col(src).alias(dst) for dst, src in columns.items()])
+                     *[F.col(src).alias(dst) for dst, src in columns.items()], rb.alias("_rb"))
     tol = F.expr(f"INTERVAL {tolerance_s} SECONDS")
-    cond = [left[k] == r[f"_r_{k}"] for k in key]
-    cond.append(r[time_alias] >= left[left_time] - tol)
-    cond.append(r[time_alias] <= left[left_time] + tol)
-    out = left.join(r, cond, "leftOuter")
-    return plain_time(out.drop(*[f"_r_{k}" for k in key]), time_alias)
+    cond = [l[k] == r[f"_r_{k}"] for k in key]
+    cond.append(l["_lb"] == r["_rb"])
+    cond.append(r[time_alias] >= l[left_time] - tol)
+    cond.append(r[time_alias] <= l[left_time] + tol)
+    out = l.join(r, cond, how)
+    return plain_time(out.drop(*[f"_r_{k}" for k in key], "_lb", "_rb"), time_alias)
 
 
 def joined_feature_inputs(log: DataFrame) -> DataFrame:
@@ -262,13 +281,13 @@ def join_geo_stream(log: DataFrame, tolerance_s: int = 60, delay: str = "6 hours
     uv = feed(UV)
     w = weather.select("geo_key", "lat", "lon", "event_ts", "event_date", "event_hour", "conditions", "temperature",
                        "humidity", "wind_speed", F.col("data_provider").alias("weather_provider"))
-    tol = F.expr(f"INTERVAL {tolerance_s} SECONDS")
-    t = traffic.select(
-        F.col("geo_key").alias("_t_geo"), F.col("event_ts").alias("traffic_event_ts"), "current_travel_time",
-        "free_flow_speed", "free_flow_travel_time", "road_closure", F.col("data_provider").alias("traffic_provider"))
-    wt = w.join(t, (w["geo_key"] == t["_t_geo"]) & (t["traffic_event_ts"] >= w["event_ts"] - tol)
-                & (t["traffic_event_ts"] <= w["event_ts"] + tol), "inner").drop("_t_geo")
-    wt = plain_time(wt, "traffic_event_ts")
+    wt = attach_stream(
+        w, traffic,
+        {"current_travel_time": "current_travel_time", "free_flow_speed": "free_flow_speed",
+         "free_flow_travel_time": "free_flow_travel_time", "road_closure": "road_closure",
+         "traffic_provider": "data_provider"},
+        "traffic_event_ts", tolerance_s, key=("geo_key",), how="inner",
+    )
     with_air = attach_stream(
         wt, air, {"label_aqi": "aqi", "pm25": "pm25", "pm10": "pm10", "no2": "no2", "so2": "so2", "o3": "o3",
                   "co": "co", "nh3": "nh3", "air_provider": "data_provider"},

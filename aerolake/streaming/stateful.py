@@ -124,17 +124,17 @@ def _rolling_fn(keys: list[str], idle_ms: int | None, out_cols: list[str]):
             return
         pdf = pdf.sort_values("event_ts", kind="stable").reset_index(drop=True)
         pdf["_ms"] = _ms(pdf["event_ts"])
+        pdf["_ctx"] = False
         if state.exists:
             saved = state.get
-            ctx = pd.DataFrame({c: list(saved[i + 2]) for i, c in enumerate(ROLL_INPUTS)})
+            ctx = pd.DataFrame({c: pd.array(list(saved[i + 2]), dtype="Float64") for i, c in enumerate(ROLL_INPUTS)})
             ctx["_ms"] = list(saved[0])
             ctx["_ctx"] = True
             last_ms = saved[1]
+            frame = pd.concat([ctx, pdf], ignore_index=True)
         else:
-            ctx = pd.DataFrame(columns=[*ROLL_INPUTS, "_ms", "_ctx"])
             last_ms = None
-        pdf["_ctx"] = False
-        frame = pd.concat([ctx, pdf], ignore_index=True)
+            frame = pdf
         feats = window_features(frame)
         result = pd.concat([frame, feats], axis=1)
         result = result[~result["_ctx"].astype(bool)].copy()

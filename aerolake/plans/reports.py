@@ -159,3 +159,29 @@ def date_partition_count(df: DataFrame) -> DataFrame:
 
 def read_date_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
     return tables.filter_dates(spark.read.parquet(path), start, end)
+
+
+def daily_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and date: readings, temperature range and mean, mean humidity, strongest wind."""
+    weather = frames.silver(spark, source_dir, "weather")
+    return weather.groupBy("lat", "lon", "event_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("mean_temperature"),
+        F.avg("humidity").alias("mean_humidity"), F.max("wind_speed").alias("max_wind_speed"),
+    )
+
+
+def congestion_hotspots(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per site: observed hours, hours whose congested share reaches the threshold, and their share.
+
+    Two grouped aggregates: per (site, date, hour), then per site; both
+    combine partial results before shuffling.
+    """
+    traffic = frames.silver(spark, source_dir, "traffic")
+    hourly = traffic.groupBy("lat", "lon", "event_date", "event_hour").agg(
+        F.try_divide(F.count(F.when(F.col("is_congested"), 1)).cast("double"),
+                     F.count("is_congested").cast("double")).alias("share"))
+    return hourly.groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).alias("hours_observed"),
+        F.count(F.when(F.col("share") >= threshold, 1)).alias("congested_hours"),
+    ).withColumn("hotspot_share", F.col("congested_hours").cast("double") / F.col("hours_observed").cast("double"))

@@ -18,6 +18,7 @@ from aerolake.operators import align, clean, latest, windows
 from aerolake.plans import frames
 from aerolake.plans import lakehouse as L
 from aerolake.session import tune, work_root
+from aerolake.sources.history import path_exists
 from aerolake.sources import tables
 
 
@@ -58,12 +59,14 @@ def gold_features_incremental(spark: SparkSession, source_dir: str, start_date:
                               end_date: str = "2026-03-12", out_dir: str | None = None) -> DataFrame:
     """Rebuild gold for a date range only, replacing just those partitions.
 
-    When ``out_dir`` holds no gold table yet, a full build runs first so that
-    the partial rebuild has a table to update.
+    Silver is rebuilt from the landed tables (traffic medians need the whole
+    history).  When ``out_dir`` holds no gold table yet, a full gold build runs
+    first so that the partial rebuild has a table to update.
     """
     house = _house(spark, out_dir, "gold-incremental")
     L.build_all_silver(spark, source_dir, house)
-    L.build_gold(spark, house)
+    if not path_exists(spark, house.gold()):
+        L.build_gold(spark, house)
     return L.build_gold_incremental(spark, house, start_date, end_date)
 
 

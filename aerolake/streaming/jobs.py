@@ -357,6 +357,7 @@ def gold_scored_stream(spark: SparkSession, source: LogSource, model_dir: str, o
     forest, features = aqi_model.load(spark, model_dir)
     joined = join_geo_stream(source.read(spark), downsample=True)
     history_path, latest_path = f"{out_dir}/history", f"{out_dir}/latest"
+    counts_path = f"{out_dir}/batch_counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = scored_batch(batch, forest, features).persist()
@@ -365,6 +366,8 @@ def gold_scored_stream(spark: SparkSession, source: LogSource, model_dir: str, o
                 return
             history.append_batch(spark, scored, batch_id, history_path)
             history.upsert_documents(spark, latest_path, scored, batch_id, key="key")
+            counts = scored.agg(F.count(F.lit(1)).alias("rows")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            history.append_batch(spark, counts, batch_id, counts_path)
         finally:
             scored.unpersist()
 

@@ -142,23 +142,41 @@ def build_gold_incremental(spark: SparkSession, house: Lakehouse, start_date: st
                            chunk_seconds: int = 3600) -> DataFrame:
     """Recompute gold for an inclusive date range and replace only those partitions.
 
-    Sequence features need each site's earlier rows, so the rows up to the end
-    date are aligned (later dates are pruned at the scan), but only the range
-    is written; other date partitions of the gold table are left untouched.
+    Only readings of the range are aligned (plus a day of traffic and air on
+    each side for the time tolerances).  The sequence features need each
+    site's preceding rows, which are taken from the gold table's earlier
+    partitions: the last three rows per site before the range (a per-site
+    limit applied before the shuffle).  Other date partitions are untouched.
     """
     tune(spark)
-    end_plus = F.date_add(F.lit(end_date).cast("date"), 1)
-    weather = tables.filter_dates(read_silver(spark, house, "weather"), None, end_date)
-    traffic = read_silver(spark, house, "traffic").where(F.col("event_date") <= end_plus)
-    air = read_silver(spark, house, "air").where(F.col("event_date") <= end_plus)
-    gold = gold_features(weather, traffic, air, chunk_seconds=chunk_seconds,
-                         stage_dir=house.staging("gold_base_incremental"))
-    in_range = tables.filter_dates(gold, start_date, end_date)
-    tables.write_partitioned(in_range, house.gold(), replace="touched")
+    start = F.lit(start_date).cast("date")
+    end = F.lit(end_date).cast("date")
+    weather = tables.filter_dates(read_silver(spark, house, "weather"), start_date, end_date)
+    near = (F.col("event_date") >= F.date_sub(start, 1)) & (F.col("event_date") <= F.date_add(end, 1))
+    traffic = read_silver(spark, house, "traffic").where(near)
+    air = read_silver(spark, house, "air").where(near)
+    base = gold_base(weather, traffic, air)
+    stage = house.staging("gold_base_incremental")
+    base.write.mode("overwrite").parquet(stage)
+    base = spark.read.schema(base.schema).parquet(stage).withColumn("_prior", F.lit(False))
+    earlier = spark.read.parquet(house.gold()).where(F.col("event_date") < start).select(*GOLD_BASE)
+    prior = latest_rows_per_site(earlier, windows.FRAME - 1).withColumn("_prior", F.lit(True))
+    rows = base.unionByName(prior)
+    feats = windows.add_gold_features(rows, chunk_seconds=chunk_seconds, materialize=False)
+    gold = feats.where(~F.col("_prior")).withColumn("event_date", C.event_date("event_ts")).select(*GOLD_COLUMNS)
+    tables.write_partitioned(gold, house.gold(), replace="touched")
     written = tables.read_partitioned(spark, house.gold(), gold.schema)
     return tables.filter_dates(written, start_date, end_date)
 
 
+def latest_rows_per_site(df: DataFrame, n: int) -> DataFrame:
+    """The n newest rows of each site."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("lat", "lon").orderBy(F.col("event_ts").desc())
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+
 def build_lakehouse(spark: SparkSession, bronze_root: str, house: Lakehouse) -> dict[str, DataFrame]:
     """Rebuild the four silver tables, then gold."""
     out = build_all_silver(spark, bronze_root, house)

@@ -16,15 +16,30 @@ from aerolake.sources import history, store
 
 def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
           path: str | None = None, fmt: str = "parquet", output_mode: str = "append",
-          trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a query with a checkpoint, writing through ``sink`` or to a file folder."""
+          trigger: dict | None = None, name: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with a checkpoint, writing through ``sink`` or to a file folder.
+
+    Stateful operators keep the partition count they start with (it is stored
+    in the checkpoint), and unlike batch shuffles it is not coalesced at run
+    time.  A new query therefore starts with ``state_partitions`` partitions,
+    by default the cluster's default parallelism; the session's own setting is
+    restored once the query has started.
+    """
+    spark = df.sparkSession
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if sink is not None:
-        return writer.foreachBatch(sink).start()
-    return writer.format(fmt).start(path)
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        if sink is not None:
+            return writer.foreachBatch(sink).start()
+        return writer.format(fmt).start(path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_to_end(query: StreamingQuery) -> None:

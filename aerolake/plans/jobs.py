@@ -89,10 +89,12 @@ def join_weather_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def air_per_second(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned air readings averaged per site and epoch second."""
     return align.air_per_second(frames.silver(spark, source_dir, "air"))
 
 
 def uv_per_second(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned UV readings averaged per site and epoch second."""
     return align.uv_per_second(frames.silver(spark, source_dir, "uv"))
 
 
@@ -122,6 +124,7 @@ def sort_gold_base(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- snapshots, previews and model inputs ----------------------------------------
 
 def latest_gold_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest gold feature row of every site."""
     gold = frames.gold(spark, source_dir)
     return latest.latest_per_key(gold, ["lat", "lon"]).select(
         "lat", "lon", "event_ts", "event_ts_sec", "label_aqi", "aqi_lag_1", "aqi_delta_1", "pm25_roll_mean_4",
@@ -130,15 +133,18 @@ def latest_gold_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_reading_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest cleaned weather reading of every site."""
     weather = frames.silver(spark, source_dir, "weather")
     return latest.latest_per_key(weather, ["lat", "lon"], tie_break=clean.WEATHER_SILVER)
 
 
 def recent_readings_top5(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k newest cleaned air readings, newest first."""
     return latest.topk_recent(frames.silver(spark, source_dir, "air"), k)
 
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first n gold rows, in scan order, for a quick look."""
     gold = frames.gold(spark, source_dir)
     return latest.preview_rows(
         gold.select("event_ts", "lat", "lon", "label_aqi", "temperature", "current_travel_time", "aqi_lag_1"), n
@@ -158,6 +164,7 @@ def read_silver_date_range(spark: SparkSession, source_dir: str, start_date: str
 # --- column-level views ------------------------------------------------------------
 
 def geo_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Serving keys of every cleaned weather site: rounded geo key and row keys."""
     sites = frames.silver(spark, source_dir, "weather").select("lat", "lon").distinct()
     return sites.select(
         "lat", "lon", C.geo_key("lat", "lon").alias("geo_key"),
@@ -175,12 +182,14 @@ def _bronze_union(spark: SparkSession, source_dir: str, column_of) -> DataFrame:
 
 
 def parse_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct site text of the landed feeds parsed into latitude and longitude."""
     texts = _bronze_union(spark, source_dir, lambda spec: "location").where(F.col("text").isNotNull()).distinct()
     lat, lon = C.parse_location("text")
     return texts.select(F.col("text").alias("location"), lat.alias("lat"), lon.alias("lon"))
 
 
 def parse_reading_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct time text of the landed feeds under the strict, lenient and millisecond rules."""
     texts = _bronze_union(spark, source_dir, lambda spec: spec.time_field).where(F.col("text").isNotNull()).distinct()
     return texts.select(
         F.col("text").alias("time_text"), C.parse_ts_strict("text").alias("strict_ts"),
@@ -189,6 +198,7 @@ def parse_reading_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def congestion_metrics_zeroed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Congestion on imputed times; an unusable free-flow time gives index 0 and not congested."""
     traffic = frames.silver(spark, source_dir, "traffic").select(
         "lat", "lon", "event_ts", "current_travel_time_imputed", "free_flow_travel_time_imputed")
     out = clean.congestion_metrics(traffic, "current_travel_time_imputed", "free_flow_travel_time_imputed", "zeroed")
@@ -196,6 +206,7 @@ def congestion_metrics_zeroed(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def congestion_metrics_guarded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Congestion on raw times; an unusable free-flow time gives a null index, never a null flag."""
     traffic = frames.silver(spark, source_dir, "traffic").select(
         "lat", "lon", "event_ts", "current_travel_time", "free_flow_travel_time")
     out = clean.congestion_metrics(traffic, "current_travel_time", "free_flow_travel_time", "guarded")
@@ -203,6 +214,7 @@ def congestion_metrics_guarded(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def median_travel_time_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate lower-median travel times per site, the values used for imputation."""
     rows = clean.clean_traffic_rows(frames.bronze(spark, source_dir, "traffic"))
     m = clean.median_per_site(rows, ["current_travel_time", "free_flow_travel_time"])
     return m.select(
@@ -215,6 +227,7 @@ def median_travel_time_approx(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def aqi_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled gold rows with the nine model features, nulls as 0.0."""
     from aerolake.ml import model
 
     gold = frames.gold(spark, source_dir)

@@ -114,6 +114,7 @@ def feed_freshness(spark: SparkSession, source_dir: str, as_of: str = AS_OF) ->
 
 
 def hourly_congestion_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Congestion by site and hour of day from the cleaned traffic table."""
     traffic = frames.silver(spark, source_dir, "traffic")
     flag = F.col("is_congested")
     return traffic.groupBy("lat", "lon", "event_hour").agg(
@@ -126,6 +127,7 @@ def hourly_congestion_profile(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def daily_air_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily air-quality summary per site from the cleaned air table."""
     air = frames.silver(spark, source_dir, "air")
     return air.groupBy("lat", "lon", "event_date").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("aqi").alias("mean_aqi"), F.max("aqi").alias("max_aqi"),
@@ -149,17 +151,8 @@ def gold_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def silver_counts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {feed: frames.silver(spark, source_dir, feed) for feed in FEEDS}
 
 
-def date_partition_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("event_date").alias("partition_count"))
-
-
-def read_date_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
-    return tables.filter_dates(spark.read.parquet(path), start, end)
-
 
 def daily_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site and date: readings, temperature range and mean, mean humidity, strongest wind."""

@@ -21,6 +21,7 @@ SILVER_TIE_BREAK = {
 
 
 def read_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed snapshot of the latest-value store cells."""
     return tables.read_table(spark, source_dir, "serving_cells")
 
 
@@ -59,6 +60,7 @@ def upsert_gold_latest_cells(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def read_serving_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest-value store snapshot decoded into typed values."""
     return store.decode_cells(read_store(spark, source_dir))
 
 

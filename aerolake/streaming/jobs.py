@@ -120,6 +120,7 @@ def downsample_minute(df: DataFrame, unit: str = "minute") -> DataFrame:
 
 
 def downsample_minute_stream(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+    """Weather readings downsampled to one per rounded site and minute."""
     _prepare(spark)
     weather = feed_stream(source.read(spark), WEATHER, delay="6 hours", ranges=False, dedup=False)
     out = downsample_minute(weather).select("geo_key", "minute_ts", "event_ts", "temperature", "humidity")
@@ -243,6 +244,7 @@ def joined_feature_inputs(log: DataFrame) -> DataFrame:
 
 
 def join_weather_traffic_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+    """Weather joined with imputed traffic by exact site within two minutes, one row per reading."""
     _prepare(spark)
     log = source.read(spark)
     wt = join_weather_traffic_stream(feed_stream(log, WEATHER), traffic_imputed_stream(log))
@@ -252,6 +254,7 @@ def join_weather_traffic_job(spark: SparkSession, source: LogSource, out_dir: st
 
 
 def attach_air_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+    """Weather-traffic rows left-joined with raw air readings within two minutes."""
     _prepare(spark)
     log = source.read(spark)
     wt = join_weather_traffic_stream(feed_stream(log, WEATHER), traffic_imputed_stream(log))
@@ -262,6 +265,7 @@ def attach_air_job(spark: SparkSession, source: LogSource, out_dir: str) -> Data
 
 
 def attach_uv_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+    """Air-enriched rows left-joined with raw UV readings within two minutes."""
     _prepare(spark)
     joined = joined_feature_inputs(source.read(spark))
     return _drain_to_folder(
@@ -297,6 +301,7 @@ def join_geo_stream(log: DataFrame, tolerance_s: int = 60, delay: str = "6 hours
 
 
 def join_geo_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+    """Four feeds joined on the rounded site within sixty seconds."""
     _prepare(spark)
     joined = join_geo_stream(source.read(spark))
     out = joined.select("geo_key", "event_ts", "traffic_event_ts", "air_event_ts", "uv_event_ts", "temperature",

@@ -8,11 +8,11 @@ jobs write intermediate and output tables.
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs rely on.  All of them can be changed on a live
 # session, so they are applied per job rather than at session creation.
@@ -52,30 +52,55 @@ def build_session(master: str = "local[*]", app: str = "aerolake", shuffle_parti
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The shared folder for checkpoints and working tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder under
-    the system temporary directory is created and registered.
+    It is the cluster's ``spark.checkpoint.dir`` or the context's checkpoint
+    folder.  A local session without either gets a fresh temporary folder; on a
+    cluster a machine-local folder would lose rows, so that is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    existing = spark.sparkContext.getCheckpointDir()
-    if existing:
-        return existing
-    local = tempfile.mkdtemp(prefix="aerolake-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if not context.master.startswith("local[") and context.master != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="aerolake-"))
+    return context.getCheckpointDir()
+
+
+_made: dict[str, object] = {}
 
 
 def work_root(spark: SparkSession, name: str = "run") -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/aerolake/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared folder; it lasts until this process ends or ``drop_work`` is called."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake/{name}-{uuid.uuid4().hex[:12]}"
+    _made[path] = spark.sparkContext._jvm
+    return path
+
+
+def drop_work(path: str) -> None:
+    """Delete a working folder that ``work_root`` named in this process; other paths are left alone."""
+    jvm = _made.pop(path, None)
+    if jvm is not None:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+
+
+@atexit.register
+def _drop_all() -> None:
+    for path in list(_made):
+        try:
+            drop_work(path)
+        except Exception:  # the JVM may already be gone
+            break
+
+
+def staged(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that later steps never recompute it."""
+    spark = df.sparkSession
+    path = f"{root or work_root(spark, name)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
@@ -86,6 +111,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")

@@ -18,10 +18,6 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app="aerolake-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="aerolake-tests-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -19,7 +19,9 @@ from aerolake.llm import words as W
 
 # The training sample: texts of each label, and lines used from each text.
 SAMPLE_TEXTS = 800
-SAMPLE_LINES = 256
+SAMPLE_LINES = 64
+# Weight of good texts in the fit: losing one costs more than keeping a poor one.
+GOOD_WEIGHT = 0.75
 
 SCORES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -38,7 +40,7 @@ UPPER = _table(bytes(range(65, 91)))
 LOWER = _table(bytes(range(97, 123)))
 DIGITS = _table(b"0123456789")
 MARKS = _table(b"!?;:=_/\\~^+{}[]()@\"")
-N_FEATURES = 10
+N_FEATURES = 14
 
 
 @dataclass
@@ -123,16 +125,19 @@ def measure(flat: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray]
     upper, lower = _within(UPPER[flat], line_start, line_end), _within(LOWER[flat], line_start, line_end)
     again = np.zeros(len(hashes), bool)
     again[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
+    shares = [
+        _within(SYMBOLS[flat], line_start, line_end) / np.maximum(n, 1),
+        _within(MARKS[flat], line_start, line_end) / np.maximum(n, 1),
+        upper / np.maximum(upper + lower, 1),
+        _within(again, first_word, last_word) / np.maximum(n, 1),
+    ]
     features = np.stack([
         np.ones(len(n)), np.log1p(n), size / np.maximum(n, 1),
-        _within(SYMBOLS[flat], line_start, line_end) / n,
-        _within(MARKS[flat], line_start, line_end) / n,
-        upper / np.maximum(upper + lower, 1),
+        *shares, *(x > 0.4 for x in shares),
         _within(DIGITS[flat], line_start, line_end) / size,
-        _within(again, first_word, last_word) / n,
-        _within(covered, first_word, last_word) / n,
-        later.astype(float),
-    ], axis=1) if len(n) else np.zeros((0, N_FEATURES))
+        _within(covered, first_word, last_word) / np.maximum(n, 1),
+        later,
+    ], axis=1).astype(float)
     return counts, Lines(line_begin, n, features)
 
 
@@ -164,7 +169,7 @@ def decode(field: LineField, lines: Lines) -> np.ndarray:
     return out
 
 
-def fit_field(sequences: list[tuple[np.ndarray, int]], rounds: int = 200, rate: float = 0.1) -> LineField:
+def fit_field(sequences: list[tuple[np.ndarray, int]], rounds: int = 100, rate: float = 0.1) -> LineField:
     """Fit the field to line features with one label for all lines of a sequence, by likelihood ascent."""
     stacked = np.concatenate([x for x, _ in sequences])
     mean, scale = stacked.mean(axis=0), stacked.std(axis=0)
@@ -175,32 +180,35 @@ def fit_field(sequences: list[tuple[np.ndarray, int]], rounds: int = 200, rate:
     gold = np.array([y for _, y in sequences], float)
     for i, (x, _) in enumerate(sequences):
         data[i, : len(x)], real[i, : len(x)] = (x - mean) / scale, True
-    # Both labels weigh the same, and a long text no more than a short one.
-    weight = np.where(gold == 1, 0.5 / max(gold.sum(), 1), 0.5 / max((1 - gold).sum(), 1)) / real.sum(axis=1)
+    # A long text weighs no more than a short one.
+    weight = np.where(gold == 1, GOOD_WEIGHT / max(gold.sum(), 1), (1 - GOOD_WEIGHT) / max((1 - gold).sum(), 1)) / real.sum(axis=1)
+    # Lines first, so that each step of the recursions reads one row; a chance is kept for each of two labels.
+    data, real = np.ascontiguousarray(data.transpose(1, 0, 2)), np.ascontiguousarray(real.T)
+    flat = data.reshape(-1, data.shape[2])
     theta = np.zeros(stacked.shape[1] + 4)
     momentum, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        unary = data @ theta[:-4]
-        turns = theta[-4:].reshape(2, 2)
-        node = np.exp(np.stack([np.zeros_like(unary), np.clip(unary, -30, 30)], axis=2))
-        edge = np.exp(turns)
-        ahead, behind = np.ones_like(node), np.ones_like(node)
-        for t in range(longest):
-            x = node[:, t] * (ahead[:, t - 1] @ edge if t else 1)
-            ahead[:, t] = x / x.sum(axis=1, keepdims=True)
+        odds = np.exp(np.clip(np.einsum("ij,j->i", flat, theta[:-4]), -30, 30)).reshape(real.shape)
+        (e00, e01), (e10, e11) = np.exp(theta[-4:].reshape(2, 2))
+        ahead, behind = np.full(real.shape, 0.5), np.full(real.shape, 0.5)  # chance of label 1, from each side
+        ahead[0] = odds[0] / (1 + odds[0])
+        for t in range(1, longest):
+            p = ahead[t - 1]
+            zero, one = (1 - p) * e00 + p * e10, ((1 - p) * e01 + p * e11) * odds[t]
+            ahead[t] = one / (zero + one)
         for t in range(longest - 2, -1, -1):
-            x = (behind[:, t + 1] * node[:, t + 1]) @ edge.T
-            behind[:, t] = np.where(real[:, t + 1, None], x / x.sum(axis=1, keepdims=True), 1)
-        belief = ahead * behind
-        belief /= belief.sum(axis=2, keepdims=True)
-        slope = np.einsum("s,st,stf->f", weight, (gold[:, None] - belief[..., 1]) * real, data)
-        pairs = ahead[:, :-1, :, None] * edge * (node * behind)[:, 1:, None, :]
-        pairs /= np.maximum(pairs.sum(axis=(2, 3), keepdims=True), 1e-300)
-        expected = np.einsum("s,st,stij->ij", weight, real[:, 1:].astype(float), pairs)
-        seen = np.zeros((2, 2))
-        for y in (0, 1):
-            seen[y, y] = (weight * (gold == y) * real[:, 1:].sum(axis=1)).sum()
-        slope = np.concatenate([slope, (seen - expected).ravel()]) - 1e-3 * theta
+            p, x = behind[t + 1], odds[t + 1]
+            zero, one = e00 * (1 - p) + e01 * x * p, e10 * (1 - p) + e11 * x * p
+            behind[t] = np.where(real[t + 1], one / (zero + one), 0.5)
+        one = ahead * behind
+        content = one / (one + (1 - ahead) * (1 - behind))
+        share = weight * real
+        slope = np.einsum("ij,i->j", flat, (share * (gold - content)).ravel())
+        p, q, x = ahead[:-1], behind[1:], odds[1:]
+        pairs = [(1 - p) * e00 * (1 - q), (1 - p) * e01 * x * q, p * e10 * (1 - q), p * e11 * x * q]
+        scaled = share[1:] / sum(pairs)
+        seen = [(share[1:] * (1 - gold)).sum(), 0, 0, (share[1:] * gold).sum()]
+        slope = np.concatenate([slope, [y - (scaled * z).sum() for y, z in zip(seen, pairs)]]) - 1e-3 * theta
         momentum = 0.9 * momentum + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         theta = theta + rate * (momentum / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.llm import quality
+from aerolake.llm import near_duplicates, quality
 from aerolake.sources.tables import read_table
 
 
@@ -13,3 +13,8 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     field = quality.train(docs, read_table(spark, source_dir, "labels"))
     return quality.score_texts(docs, field)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The component of near-duplicates that every document belongs to, and the one document kept of each."""
+    return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"))

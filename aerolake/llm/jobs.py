@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.llm import near_duplicates, quality
+from aerolake.llm import contamination, near_duplicates, packing, quality, token_files
+from aerolake.llm.tokens import tokenizer_source
 from aerolake.sources.tables import read_table
 
 
@@ -18,3 +19,21 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The component of near-duplicates that every document belongs to, and the one document kept of each."""
     return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, size: int = 1024) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, source_dir, "documents")
+    return packing.pack(docs, tokenizer_source("byte_bpe_50k.json"), end_id=2, size=size).drop("ids")
+
+
+def token_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents to token files and report what the files hold of each."""
+    docs = read_table(spark, source_dir, "documents")
+    files = token_files.write_corpus(docs, tokenizer_source("word_bpe_49k.json"), end_id=1)
+    return token_files.read_documents(files)
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return contamination.benchmark_overlaps(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

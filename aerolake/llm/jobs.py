@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, near_duplicates, packing, quality, token_files
+from aerolake.llm import contamination, near_duplicates, packing, personal_data, quality, token_files
 from aerolake.llm.tokens import tokenizer_source
 from aerolake.sources.tables import read_table
 
@@ -37,3 +38,9 @@ def token_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return contamination.benchmark_overlaps(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts by rule, a digest of the rules' spans, and all selected spans."""
+    found = personal_data.report(read_table(spark, source_dir, "documents"), personal_data.train(spark))
+    return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")

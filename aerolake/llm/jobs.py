@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, near_duplicates, packing, personal_data, quality, token_files
+from aerolake.llm import contamination, licenses, near_duplicates, packing, personal_data, quality, token_files, url_filter, web_archive
 from aerolake.llm.tokens import tokenizer_source
 from aerolake.sources.tables import read_table
 
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and verdict for every document, from labels that a fitted line model gives its lines."""
@@ -44,3 +46,18 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document: counts by rule, a digest of the rules' spans, and all selected spans."""
     found = personal_data.report(read_table(spark, source_dir, "documents"), personal_data.train(spark))
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules and by the standing of its host."""
+    return url_filter.judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that are a known licence text or have known licence notices as lines."""
+    return licenses.find_licenses(read_table(spark, source_dir, "documents"), licenses.known_licenses(spark))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page, then report what the archives hold of each."""
+    return web_archive.archive_round_trip(read_table(spark, source_dir, "pages"))

@@ -30,7 +30,7 @@ RULES = {
 CANDIDATES = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){11,18}+(?![0-9])",
     "phone": r"(?<![0-9(+])\(?[0-9]{2,4}[)\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-    "secret": r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{12,}+",
+    "secret": r"(?<![A-Za-z0-9_/+=-])(?=[0-9_/+=-]*+[A-Za-z])[A-Za-z0-9_/+=-]{12,}+",
 }
 KINDS = [*RULES, "secret"]
 

@@ -134,7 +134,7 @@ def write_corpus(docs: DataFrame, tokenizer: str, end_id: int, folder: str | Non
         def close() -> pa.RecordBatch:
             uri = new_file(target, ".dac")
             store, path = located(uri)
-            with store.open_output_stream(path) as out:
+            with store.open_output_stream(path, compression=None) as out:
                 write_tokens(out, ids, documents)
             return pa.record_batch([[part], [number], [uri], [len(ids)], [tokens]], ["part", "number", "file", "n_docs", "n_tokens"])
 

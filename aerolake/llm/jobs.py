@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, licenses, near_duplicates, packing, personal_data, quality, token_files, url_filter, web_archive
+from aerolake.llm import (
+    contamination,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    token_files,
+    url_filter,
+    web_archive,
+)
 from aerolake.llm.tokens import tokenizer_source
 from aerolake.sources.tables import read_table
 
@@ -61,3 +72,9 @@ def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every page, then report what the archives hold of each."""
     return web_archive.archive_round_trip(read_table(spark, source_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is removed from every document as a repeat, with a digest of what remains."""
+    found = repeats.remove_repeats(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

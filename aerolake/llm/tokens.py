@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 # Distinct words a worker remembers before it starts afresh.
 REMEMBERED = 600_000
 
-# Between words there must be one space or one line feed for words to stand apart.
-_TIED = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
+# White space within what stands between two spaces or line feeds.
+_INNER = re.compile(r"[^\S\n]")
 
 
 def tokenizer_source(name: str, folder: str | None = None) -> str:
@@ -64,7 +64,7 @@ class TextEncoder:
         return getattr(held, name)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Encode words in runs with a mark between them, and cut the ids at the mark."""
@@ -75,7 +75,10 @@ class TextEncoder:
         for lead, members, between in groups:
             for at in range(0, len(members), 512):
                 some = members[at: at + 512]
-                ids = self._ids(between.join(lead + w for w in some))
+                if self.kind == "spaced" and _INNER.search("".join(some)):
+                    self.known.update((w, self._ids(lead + w).tobytes()) for w in some)
+                    continue
+                ids = self._ids(lead + (between + lead).join(some))
                 cuts = np.flatnonzero(ids == self.mark_id) if self.mark_id is not None else []
                 if between and len(cuts) == len(some) - 1:
                     starts, ends = [0, *(cuts + 1)], [*cuts, len(ids)]
@@ -94,7 +97,9 @@ class TextEncoder:
         for at in range(0, len(texts), 64):
             some = texts[at: at + 64]
             if self.kind == "spaced":
-                words = [None if not t or _TIED.search(t) else ("\n" + t.replace("\n", " \n")).split(" ") for t in some]
+                # An empty word or a lone line feed means a run of white space, which may be one token.
+                words = [("\n" + t.replace("\n", " \n")).split(" ") for t in some]
+                words = [None if "" in w or "\n" in w else w for w in words]
             else:
                 words = [None if "\x01" in t else t.replace("\n", " ").split(" ") for t in some]
             needed = set().union(*(w for w in words if w))

@@ -271,11 +271,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row, _, flat, bounds in _parts(batch["text"]):
                 text, _, _, _, grams = anchors(flat, bounds)
-                yield pa.record_batch([batch["key"].take(pa.array(row + text)), pa.array(grams.view(np.int64))], ["key", "gram"])
-
-    every = staged(texts.mapInArrow(found, "key long, gram long"), "anchors", folder)
-    again = every.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = staged(every.join(again, "gram").groupBy("key").agg(F.collect_set("gram").alias("grams"), F.count("*").alias("n")), "wanted", folder)
+                # A text that repeats itself has few different anchors: one row for each, with its count.
+                order = np.lexsort((grams, text))
+                text, grams = text[order], grams[order]
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (grams[1:] != grams[:-1])])[: len(text)])
+                times = np.diff(np.append(first, len(text)))
+                yield pa.record_batch([batch["key"].take(pa.array(row + text[first])), pa.array(grams[first].view(np.int64)), pa.array(times)], ["key", "gram", "times"])
+
+    every = staged(texts.mapInArrow(found, "key long, gram long, times long"), "anchors", folder)
+    again = every.groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1").select("gram")
+    wanted = staged(every.join(again, "gram").groupBy("key").agg(F.collect_set("gram").alias("grams"), F.sum("times").alias("n")), "wanted", folder)
     parts = (wanted.agg(F.sum("n")).first()[0] or 0) // MERGED_SUFFIXES + 1
 
     runs = texts.join(wanted.select("key", "grams"), "key").mapInArrow(

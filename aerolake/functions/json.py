@@ -21,8 +21,15 @@ def _col(c) -> Column:
 
 
 def parse(text) -> Column:
-    """VARIANT of the text, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of the text, or null when it is not exactly one valid JSON value.
+
+    The parser stops after the first value.  Only text that is a single value
+    stays valid both as the one element of an array and as a field of an object.
+    """
+    text = _col(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def utf8_text(binary) -> Column:

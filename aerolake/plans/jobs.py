@@ -190,6 +190,7 @@ def parse_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_reading_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct time text of the landed feeds under the strict, lenient and millisecond rules."""
+    tune(spark)
     texts = _bronze_union(spark, source_dir, lambda spec: spec.time_field).where(F.col("text").isNotNull()).distinct()
     return texts.select(
         F.col("text").alias("time_text"), C.parse_ts_strict("text").alias("strict_ts"),

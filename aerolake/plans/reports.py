@@ -80,7 +80,7 @@ def quarantine_bad_readings(spark: SparkSession, source_dir: str, out_dir: str |
     bad, good = rejected_rows(spark, source_dir)
     for feed, df in good.items():
         df.write.mode("overwrite").parquet(f"{root}/accepted/{feed}")
-    bad.write.mode("overwrite").partitionBy("feed").parquet(f"{root}/quarantine")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feed").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine").select("feed", "reason", "location", "time_text")
 
 

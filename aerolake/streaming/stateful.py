@@ -35,6 +35,16 @@ def _ms(ts: pd.Series) -> pd.Series:
     return (pd.to_datetime(ts).astype("int64") // 1_000_000).astype("int64")
 
 
+def _expire_after(state: GroupState, last_ms: int, idle_ms: int | None) -> None:
+    """Clear the state once the watermark is ``idle_ms`` past the newest row; at once if it already is."""
+    if idle_ms is None:
+        return
+    if last_ms + idle_ms <= state.getCurrentWatermarkMs():
+        state.remove()
+    else:
+        state.setTimeoutTimestamp(last_ms + idle_ms)
+
+
 def _impute_fn(current: str, free_flow: str, idle_ms: int | None, out_cols: list[str]):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -52,13 +62,13 @@ def _impute_fn(current: str, free_flow: str, idle_ms: int | None, out_cols: list
                                 pdf[col].astype("Int64")], ignore_index=True)
             pdf[f"{col}_imputed"] = seeded.ffill().iloc[1:].reset_index(drop=True).astype("Int64")
         pdf["state_fresh"] = [not had_state] + [False] * (len(pdf) - 1)
-        last_c = int(pdf[f"{current}_imputed"].iloc[-1])
-        last_f = int(pdf[f"{free_flow}_imputed"].iloc[-1])
         newest = int(_ms(pdf["event_ts"]).max())
+        if last_ms is None or newest >= int(last_ms):  # rows older than the carried ones don't replace them
+            last_c = int(pdf[f"{current}_imputed"].iloc[-1])
+            last_f = int(pdf[f"{free_flow}_imputed"].iloc[-1])
         last_ms = newest if last_ms is None else max(int(last_ms), newest)
         state.update((last_c, last_f, last_ms))
-        if idle_ms is not None:
-            state.setTimeoutTimestamp(last_ms + idle_ms)
+        _expire_after(state, last_ms, idle_ms)
         yield pdf[out_cols]
 
     return fn
@@ -146,8 +156,7 @@ def _rolling_fn(keys: list[str], idle_ms: int | None, out_cols: list[str]):
             [[int(x) for x in tail["_ms"]], last_ms]
             + [[None if pd.isna(x) else float(x) for x in tail[c]] for c in ROLL_INPUTS]
         ))
-        if idle_ms is not None:
-            state.setTimeoutTimestamp(last_ms + idle_ms)
+        _expire_after(state, last_ms, idle_ms)
         yield result[out_cols]
 
     return fn

@@ -64,10 +64,14 @@ def serving_rows(spark: SparkSession, store_path: str, feed: str) -> DataFrame:
     return rows.select("row_key", "event_ts_ms", *SERVING_COLUMNS[feed])
 
 
-def traffic_imputed_stream(log: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """Cleaned traffic with travel times imputed from each site's previous reading."""
+def traffic_imputed_stream(log: DataFrame, in_order: bool = False) -> DataFrame:
+    """Cleaned traffic with travel times imputed from each site's previous reading.
+
+    Rows that come ``in_order`` lie behind the watermark, so only a sink may
+    follow; a join would drop them as late.
+    """
     traffic = feed_stream(log, TRAFFIC)
-    imputed = stateful.impute_last_value(traffic, idle_ms=idle_ms)
+    imputed = stateful.impute_last_value(traffic, in_order=in_order)
     return clean.congestion_metrics(imputed, "current_travel_time_imputed", "free_flow_travel_time_imputed",
                                     "zeroed")
 
@@ -77,7 +81,7 @@ def silver_latest_stream(spark: SparkSession, source: LogSource, out_dir: str, f
     """Decode and clean one feed's messages and keep the latest value per site in the cell store."""
     _prepare(spark)
     log = source.read(spark)
-    rows = traffic_imputed_stream(log) if feed == "traffic" else feed_stream(log, FEEDS[feed])
+    rows = traffic_imputed_stream(log, in_order=True) if feed == "traffic" else feed_stream(log, FEEDS[feed])
     store_path = f"{out_dir}/store"
     sink = sinks.latest_cells_sink(spark, store_path, store.SILVER_LAYOUTS[feed])
     q = sinks.start(rows, f"{out_dir}/checkpoint", sink=sink, trigger=trigger, output_mode="append")
@@ -129,10 +133,13 @@ def downsample_minute_stream(spark: SparkSession, source: LogSource, out_dir: st
 
 def impute_last_travel_time_stream(spark: SparkSession, source: LogSource, out_dir: str,
                                    idle_ms: int | None = None) -> DataFrame:
-    """Traffic travel times filled from each site's previous reading, carried in keyed state."""
+    """Traffic travel times filled from each site's previous reading by event time, carried in keyed state.
+
+    A reading appears once the watermark has passed it.
+    """
     _prepare(spark)
     traffic = feed_stream(source.read(spark), TRAFFIC)
-    imputed = stateful.impute_last_value(traffic, idle_ms=idle_ms)
+    imputed = stateful.impute_last_value(traffic, idle_ms=idle_ms, in_order=True)
     out = imputed.select("lat", "lon", "event_ts", "current_travel_time_imputed", "free_flow_travel_time_imputed",
                          "state_fresh")
     return _drain_to_folder(out, out_dir)
@@ -145,11 +152,17 @@ def landed_avro_rows(spark: SparkSession, folder: str, out_dir: str) -> DataFram
 
 
 def rolling_features_stream(spark: SparkSession, folder: str, schema, out_dir: str,
-                            idle_ms: int | None = None) -> DataFrame:
-    """Per-site lag and rolling features over a stream of aligned rows (files in event order)."""
+                            idle_ms: int | None = None, lateness: str | None = None) -> DataFrame:
+    """Per-site lag and rolling features over a stream of aligned rows.
+
+    Files are in event order, unless ``lateness`` says how far rows may lag
+    behind; rows then wait until the watermark has passed them.
+    """
     _prepare(spark)
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
-    feats = stateful.rolling_features(rows, idle_ms=idle_ms)
+    if lateness:
+        rows = rows.withWatermark("event_ts", lateness)
+    feats = stateful.rolling_features(rows, idle_ms=idle_ms, in_order=bool(lateness))
     out = feats.select("lat", "lon", "event_ts", "event_ts_sec", "aqi_lag_1", "aqi_lag_2", "aqi_delta_1",
                        "pm25_roll_mean_4", "pm10_roll_mean_4", "free_flow_speed_roll_mean_4",
                        "free_flow_travel_time_roll_mean_4", "current_travel_time_roll_mean_4", "temp_centered",

@@ -1,18 +1,20 @@
 """Per-site state carried across micro-batches.
 
-Both operators group the stream by site and keep a small, bounded state per
-site with ``applyInPandasWithState``; Spark shuffles each site's rows to the
-task that owns its state, and each call sees one site's rows of one
-micro-batch as pandas frames (Arrow batches, not row by row).
+Both operators group the stream by site and keep a small state per site with
+``applyInPandasWithState``; Spark shuffles each site's rows to the task that
+owns its state.
 
 * ``impute_last_value``: fill a null travel time from the site's previous
   imputed value, else 0.  State: the last imputed pair and its time.
 * ``rolling_features``: lag, delta, rolling-mean and centred features.  State:
   the site's last three rows (a four-row frame includes the current row).
 
-Rows are processed in event-time order within a batch.  With
-``idle_ms`` set, an event-time timeout clears a site's state once the
-watermark passes its last event time plus the idle span.
+With ``in_order`` set, rows wait in the state until the watermark passes them,
+so each site's rows are handled in event-time order whatever order they arrive
+in; results come later by the watermark's delay.  Otherwise rows are handled at
+once, in event-time order within their micro-batch.  With ``idle_ms`` set, a
+site starts afresh after so long without a row, and its state is cleared once
+the watermark shows this.
 """
 
 from __future__ import annotations
@@ -20,75 +22,110 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 IMPUTE_STATE = T.StructType([
+    T.StructField("waiting", T.BinaryType()),
+    T.StructField("last_ms", T.LongType()),
     T.StructField("last_current", T.LongType()),
     T.StructField("last_free_flow", T.LongType()),
-    T.StructField("last_ms", T.LongType()),
 ])
 
 
-def _ms(ts: pd.Series) -> pd.Series:
-    return (pd.to_datetime(ts).astype("int64") // 1_000_000).astype("int64")
+def _micros(ts: pd.Series) -> pd.Series:
+    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64")
+
+
+def _packed(rows: pd.DataFrame) -> bytes | None:
+    """Rows as an Arrow stream, to be kept in the state; None if there are none."""
+    if rows.empty:
+        return None
+    table, out = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _due_rows(batches: Iterator[pd.DataFrame], waiting: bytes | None, state: GroupState, in_order: bool
+              ) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The rows to handle now, oldest first, and those that still wait for the watermark."""
+    frames = [b for b in batches if len(b)]
+    if waiting is not None:
+        frames.insert(0, pa.ipc.open_stream(bytes(waiting)).read_pandas())
+    if not frames:
+        return pd.DataFrame(), pd.DataFrame()
+    rows = pd.concat(frames, ignore_index=True).sort_values("event_ts", kind="stable", ignore_index=True)
+    if not in_order:
+        return rows, rows.iloc[:0]
+    due = _micros(rows["event_ts"]) <= state.getCurrentWatermarkMs() * 1000
+    return rows[due].reset_index(drop=True), rows[~due]
+
+
+def _set_timer(state: GroupState, waiting: pd.DataFrame, last_ms: int | None, idle_ms: int | None) -> None:
+    """Call again when the oldest waiting row is due; without one, clear the state once the site has been idle."""
+    if len(waiting):
+        state.setTimeoutTimestamp(-(-int(_micros(waiting["event_ts"]).iloc[0]) // 1000))
+    elif idle_ms is not None:
+        if last_ms + idle_ms <= state.getCurrentWatermarkMs():
+            state.remove()
+        else:
+            state.setTimeoutTimestamp(last_ms + idle_ms)
 
 
-def _expire_after(state: GroupState, last_ms: int, idle_ms: int | None) -> None:
-    """Clear the state once the watermark is ``idle_ms`` past the newest row; at once if it already is."""
+def _stretches(ms: pd.Series, idle_ms: int | None) -> pd.Series:
+    """Number the stretches of rows between idle times."""
     if idle_ms is None:
-        return
-    if last_ms + idle_ms <= state.getCurrentWatermarkMs():
-        state.remove()
-    else:
-        state.setTimeoutTimestamp(last_ms + idle_ms)
+        return pd.Series(0, index=ms.index)
+    return (ms.astype("int64").diff() >= idle_ms).cumsum()
+
+
+def _timeout(in_order: bool, idle_ms: int | None) -> str:
+    return GroupStateTimeout.EventTimeTimeout if in_order or idle_ms is not None else GroupStateTimeout.NoTimeout
 
 
-def _impute_fn(current: str, free_flow: str, idle_ms: int | None, out_cols: list[str]):
+def _impute_fn(current: str, free_flow: str, idle_ms: int | None, in_order: bool, out_cols: list[str]):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("event_ts", kind="stable").reset_index(drop=True)
-        had_state = state.exists
-        last_c, last_f, last_ms = state.get if had_state else (None, None, None)
-        # A null takes the previous imputed value: a forward fill seeded with the carried value (else 0).
-        for col, seed in ((current, last_c), (free_flow, last_f)):
-            seeded = pd.concat([pd.Series([0 if seed is None else seed], dtype="Int64"),
-                                pdf[col].astype("Int64")], ignore_index=True)
-            pdf[f"{col}_imputed"] = seeded.ffill().iloc[1:].reset_index(drop=True).astype("Int64")
-        pdf["state_fresh"] = [not had_state] + [False] * (len(pdf) - 1)
-        newest = int(_ms(pdf["event_ts"]).max())
-        if last_ms is None or newest >= int(last_ms):  # rows older than the carried ones don't replace them
-            last_c = int(pdf[f"{current}_imputed"].iloc[-1])
-            last_f = int(pdf[f"{free_flow}_imputed"].iloc[-1])
-        last_ms = newest if last_ms is None else max(int(last_ms), newest)
-        state.update((last_c, last_f, last_ms))
-        _expire_after(state, last_ms, idle_ms)
-        yield pdf[out_cols]
+        waiting, last_ms, *last = state.get if state.exists else (None, None, None, None)
+        due, later = _due_rows(batches, waiting, state, in_order)
+        if len(due):
+            frame = pd.DataFrame({"ms": _micros(due["event_ts"]) // 1000, current: pd.to_numeric(due[current]),
+                                  free_flow: pd.to_numeric(due[free_flow])}).astype("Int64")
+            carried = pd.DataFrame([[last_ms, *last]], columns=frame.columns, dtype="Int64")[: int(last_ms is not None)]
+            frame = pd.concat([carried, frame], ignore_index=True)
+            stretch = _stretches(frame["ms"], idle_ms)
+            for col in (current, free_flow):
+                frame[col] = frame[col].groupby(stretch).ffill().fillna(0)
+                due[f"{col}_imputed"] = frame[col].iloc[len(carried):].to_numpy()
+            due["state_fresh"] = (~stretch.duplicated()).iloc[len(carried):].to_numpy()
+            newest = frame.iloc[-1]
+            if last_ms is None or newest["ms"] >= last_ms:  # rows older than the carried ones don't replace them
+                last_ms, last = int(newest["ms"]), [int(newest[current]), int(newest[free_flow])]
+        state.update((_packed(later), last_ms, *last))
+        _set_timer(state, later, last_ms, idle_ms)
+        if len(due):
+            yield due[out_cols]
 
     return fn
 
 
 def impute_last_value(df: DataFrame, keys: Sequence[str] = ("lat", "lon"), current: str = "current_travel_time",
-                      free_flow: str = "free_flow_travel_time", idle_ms: int | None = None) -> DataFrame:
+                      free_flow: str = "free_flow_travel_time", idle_ms: int | None = None, in_order: bool = False
+                      ) -> DataFrame:
     """Add ``<col>_imputed`` for both travel times, carried per site across batches.
 
     Adds ``state_fresh`` (true when the site had no carried values).  The
-    input needs an event-time watermark when ``idle_ms`` is set.
+    input needs an event-time watermark when ``idle_ms`` or ``in_order`` is set.
     """
     out_fields = list(df.schema.fields) + [
         T.StructField(f"{current}_imputed", T.LongType()), T.StructField(f"{free_flow}_imputed", T.LongType()),
         T.StructField("state_fresh", T.BooleanType()),
     ]
-    out_schema = T.StructType(out_fields)
-    fn = _impute_fn(current, free_flow, idle_ms, [f.name for f in out_fields])
-    timeout = GroupStateTimeout.EventTimeTimeout if idle_ms is not None else GroupStateTimeout.NoTimeout
-    return df.groupBy(*keys).applyInPandasWithState(fn, out_schema, IMPUTE_STATE, "append", timeout)
+    fn = _impute_fn(current, free_flow, idle_ms, in_order, [f.name for f in out_fields])
+    return df.groupBy(*keys).applyInPandasWithState(fn, T.StructType(out_fields), IMPUTE_STATE, "append",
+                                                    _timeout(in_order, idle_ms))
 
 
 ROLL_INPUTS = ["label_aqi", "pm25", "pm10", "free_flow_speed", "free_flow_travel_time", "current_travel_time",
@@ -97,7 +134,7 @@ ROLLING = ["pm25", "pm10", "free_flow_speed", "free_flow_travel_time", "current_
 HISTORY = 3  # rows kept per site: a four-row frame includes the current row
 
 ROLL_STATE = T.StructType(
-    [T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("last_ms", T.LongType())]
+    [T.StructField("waiting", T.BinaryType()), T.StructField("ms", T.ArrayType(T.LongType()))]
     + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ROLL_INPUTS]
 )
 FEATURE_FIELDS = [
@@ -124,51 +161,36 @@ def window_features(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _rolling_fn(keys: list[str], idle_ms: int | None, out_cols: list[str]):
+def _rolling_fn(idle_ms: int | None, in_order: bool, out_cols: list[str]):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("event_ts", kind="stable").reset_index(drop=True)
-        pdf["_ms"] = _ms(pdf["event_ts"])
-        pdf["_ctx"] = False
-        if state.exists:
-            saved = state.get
-            ctx = pd.DataFrame({c: pd.array(list(saved[i + 2]), dtype="Float64") for i, c in enumerate(ROLL_INPUTS)})
-            ctx["_ms"] = list(saved[0])
-            ctx["_ctx"] = True
-            last_ms = saved[1]
-            frame = pd.concat([ctx, pdf], ignore_index=True)
-        else:
-            last_ms = None
-            frame = pdf
-        feats = window_features(frame)
-        result = pd.concat([frame, feats], axis=1)
-        result = result[~result["_ctx"].astype(bool)].copy()
-        result["event_ts_sec"] = (result["_ms"].astype("int64") // 1000).astype("int64")
-        tail = frame.tail(HISTORY)
-        newest = int(pdf["_ms"].max())
-        last_ms = newest if last_ms is None else max(int(last_ms), newest)
-        state.update(tuple(
-            [[int(x) for x in tail["_ms"]], last_ms]
-            + [[None if pd.isna(x) else float(x) for x in tail[c]] for c in ROLL_INPUTS]
-        ))
-        _expire_after(state, last_ms, idle_ms)
-        yield result[out_cols]
+        waiting, times, *values = state.get if state.exists else (None, [], *([] for _ in ROLL_INPUTS))
+        due, later = _due_rows(batches, waiting, state, in_order)
+        context = pd.DataFrame({c: pd.array(list(v), dtype="Float64") for c, v in zip(ROLL_INPUTS, values)})
+        context["ms"] = pd.array(list(times), dtype="int64")
+        if len(due):
+            own = due.assign(ms=_micros(due["event_ts"]) // 1000)
+            frame = pd.concat([context, own] if len(context) else [own], ignore_index=True)
+            stretches = frame.groupby(_stretches(frame["ms"], idle_ms))
+            found = pd.concat([window_features(own) for _, own in stretches]).iloc[len(context):].reset_index(drop=True)
+            result = pd.concat([due, found], axis=1)
+            result["event_ts_sec"] = _micros(due["event_ts"]) // 1_000_000
+            context = frame.tail(HISTORY)
+        state.update((_packed(later), [int(x) for x in context["ms"]],
+                      *([None if pd.isna(x) else float(x) for x in context[c]] for c in ROLL_INPUTS)))
+        _set_timer(state, later, max(context["ms"], default=None), idle_ms)
+        if len(due):
+            yield result[out_cols]
 
     return fn
 
 
-def rolling_features(df: DataFrame, keys: Sequence[str] = ("lat", "lon"), idle_ms: int | None = None) -> DataFrame:
-    """Sequence features per site, with the last three rows kept in state."""
-    keys = list(keys)
-    if "event_ts_sec" in df.columns:
-        df = df.drop("event_ts_sec")
-    passthrough = [f for f in df.schema.fields]
-    out_schema = T.StructType(passthrough + FEATURE_FIELDS)
-    fn = _rolling_fn(keys, idle_ms, [f.name for f in out_schema.fields])
-    timeout = GroupStateTimeout.EventTimeTimeout if idle_ms is not None else GroupStateTimeout.NoTimeout
-    return df.groupBy(*keys).applyInPandasWithState(fn, out_schema, ROLL_STATE, "append", timeout)
+def rolling_features(df: DataFrame, keys: Sequence[str] = ("lat", "lon"), idle_ms: int | None = None,
+                     in_order: bool = False) -> DataFrame:
+    """Sequence features per site, with the last three rows kept in state.
+
+    The input needs an event-time watermark when ``idle_ms`` or ``in_order`` is set.
+    """
+    df = df.drop("event_ts_sec")
+    out_schema = T.StructType(df.schema.fields + FEATURE_FIELDS)
+    fn = _rolling_fn(idle_ms, in_order, [f.name for f in out_schema.fields])
+    return df.groupBy(*keys).applyInPandasWithState(fn, out_schema, ROLL_STATE, "append", _timeout(in_order, idle_ms))

@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from aerolake.operators import windows
 from aerolake.streaming import jobs as S
 from aerolake.streaming.source import LOG_SCHEMA
 
@@ -28,21 +30,50 @@ def _write_log(spark, path, batches):
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
-def _traffic(ts, current, free_flow=100):
-    return ("raw_traffic", {"location": "44.0,5.0", "free_flow_speed": 50.0, "current_travel_time": current,
+def _traffic(ts, current, free_flow=100, site="44.0,5.0"):
+    return ("raw_traffic", {"location": site, "free_flow_speed": 50.0, "current_travel_time": current,
                             "free_flow_travel_time": free_flow, "road_closure": None,
                             "updated_at": ts.strftime("%Y-%m-%dT%H:%M:%S.%f"), "data_provider": "p"})
 
 
+def _at(minute):
+    return T0 + dt.timedelta(minutes=minute)
+
+
+# A reading whose watermark releases all earlier ones.
+END = _traffic(_at(100_000), 1, site="1.0,1.0")
+
+
+def _imputed(spark, scratch, batches, **options):
+    log = f"{scratch}/log"
+    _write_log(spark, log, [*batches, [END]])
+    rows = S.impute_last_travel_time_stream(spark, S.LogSource(path=log), f"{scratch}/out", **options).collect()
+    return [(r.current_travel_time_imputed, r.state_fresh) for r in sorted(rows, key=lambda r: r.event_ts)]
+
+
 def test_imputation_carries_across_batches(spark, scratch):
+    got = _imputed(spark, scratch, [[_traffic(_at(0), None), _traffic(_at(1), 10)],
+                                    [_traffic(_at(2), 20), _traffic(_at(3), None)]])
+    assert got == [(0, True), (10, False), (20, False), (20, False)]
+
+
+def test_imputation_follows_event_time_not_arrival(spark, scratch):
+    got = _imputed(spark, scratch, [[_traffic(_at(0), 10)], [_traffic(_at(5), 50)], [_traffic(_at(2), 20)],
+                                    [_traffic(_at(6), None), _traffic(_at(3), None)]])
+    assert [value for value, _ in got] == [10, 20, 20, 50, 50]
+
+
+def test_idle_site_starts_afresh_and_accepts_older_rows(spark, scratch):
+    got = _imputed(spark, scratch, [[_traffic(_at(0), 10)], [_traffic(_at(30), 5, site="2.0,2.0"), _traffic(_at(1), None)],
+                                    [_traffic(_at(40), None)]], idle_ms=S.TEN_MINUTES_MS)
+    assert got == [(10, True), (10, False), (5, True), (0, True)]
+
+
+def test_traffic_latest_values_are_imputed_in_event_order(spark, scratch):
     log = f"{scratch}/log"
-    _write_log(spark, log, [
-        [_traffic(T0, None), _traffic(T0 + dt.timedelta(minutes=1), 10)],
-        [_traffic(T0 + dt.timedelta(minutes=2), 20), _traffic(T0 + dt.timedelta(minutes=3), None)],
-    ])
-    out = S.impute_last_travel_time_stream(spark, S.LogSource(path=log), f"{scratch}/out").collect()
-    got = [r.current_travel_time_imputed for r in sorted(out, key=lambda r: r.event_ts)]
-    assert got == [0, 10, 20, 20]
+    _write_log(spark, log, [[_traffic(_at(0), 100), _traffic(_at(5), 150)], [_traffic(_at(2), 110)], [_traffic(_at(6), None)], [END]])
+    (row,) = S.silver_latest_stream(spark, S.LogSource(path=log), f"{scratch}/out", "traffic").collect()
+    assert (row.current_travel_time_imputed, row.delay_seconds, row.is_congested) == (150, 50, True)
 
 
 def _weather(ts):
@@ -71,20 +102,23 @@ def test_latest_value_stream_keeps_newest_and_older_values_for_nulls(spark, scra
     assert r.temperature == 1.0 and r.humidity == 2.0
 
 
-def test_rolling_features_stream_equals_batch(spark, scratch):
-    from aerolake.operators import windows
-
-    rows = [(1.0, 2.0, T0 + dt.timedelta(minutes=i), float(i % 3) if i % 4 else None, float(i), 1.0, 40.0, 100, 120,
-             float(i), 50.0) for i in range(10)]
+@pytest.mark.parametrize("lateness", [None, "20 minutes"])
+def test_rolling_features_stream_equals_batch(spark, scratch, lateness):
+    rows = [(1.0, 2.0, _at(i), float(i % 3) if i % 4 else None, float(i), 1.0, 40.0, 100, 120, float(i), 50.0)
+            for i in range(10)]
     schema = ("lat double, lon double, event_ts timestamp, label_aqi double, pm25 double, pm10 double, "
               "free_flow_speed double, free_flow_travel_time long, current_travel_time long, temperature double, "
               "humidity double")
     folder = f"{scratch}/rows"
     df = spark.createDataFrame(rows, schema)
-    for lo in range(0, 10, 2):
+    # With rows allowed to be late, the files come in another order, and a last row releases those that wait.
+    for lo in (4, 0, 8, 2, 6) if lateness else range(0, 10, 2):
         df.where((F.minute("event_ts") >= lo) & (F.minute("event_ts") < lo + 2)).coalesce(1).write.mode(
             "append").parquet(folder)
-    got = {r.event_ts: r for r in S.rolling_features_stream(spark, folder, df.schema, f"{scratch}/out").collect()}
+    if lateness:
+        spark.createDataFrame([(9.0, 9.0, _at(100_000), *rows[0][3:])], schema).coalesce(1).write.mode("append").parquet(folder)
+    out = S.rolling_features_stream(spark, folder, df.schema, f"{scratch}/out", lateness=lateness)
+    got = {r.event_ts: r for r in out.collect()}
     want = {r.event_ts: r for r in windows.add_gold_features(df).collect()}
     assert set(got) == set(want)
     for ts, r in got.items():

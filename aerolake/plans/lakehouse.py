@@ -146,7 +146,8 @@ def build_gold_incremental(spark: SparkSession, house: Lakehouse, start_date: st
     each side for the time tolerances).  The sequence features need each
     site's preceding rows, which are taken from the gold table's earlier
     partitions: the last three rows per site before the range (a per-site
-    limit applied before the shuffle).  Other date partitions are untouched.
+    limit applied before the shuffle).  A date of the range that has no rows any
+    more loses its old ones.  Other date partitions are untouched.
     """
     tune(spark)
     start = F.lit(start_date).cast("date")
@@ -164,7 +165,11 @@ def build_gold_incremental(spark: SparkSession, house: Lakehouse, start_date: st
     rows = base.unionByName(prior)
     feats = windows.add_gold_features(rows, chunk_seconds=chunk_seconds, materialize=False)
     gold = feats.where(~F.col("_prior")).withColumn("event_date", C.event_date("event_ts")).select(*GOLD_COLUMNS)
+    held = tables.filter_dates(spark.read.parquet(house.gold()), start_date, end_date).select("event_date").distinct()
+    dates = base.select(C.event_date("event_ts").alias("event_date"))
+    emptied = [r.event_date for r in held.join(dates, "event_date", "left_anti").collect()]
     tables.write_partitioned(gold, house.gold(), replace="touched")
+    tables.clear_dates(spark, house.gold(), gold.schema, emptied)
     written = tables.read_partitioned(spark, house.gold(), gold.schema)
     return tables.filter_dates(written, start_date, end_date)
 

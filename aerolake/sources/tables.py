@@ -85,6 +85,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "event_date
     writer.parquet(path)
 
 
+def clear_dates(spark: SparkSession, path: str, schema: T.StructType, dates: Sequence[object],
+                partition_col: str = "event_date") -> None:
+    """Leave the given date partitions of a table without rows; other partitions stay as they are."""
+    none = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
+    for date in dates:
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{partition_col}={date}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                      columns: Sequence[str] | None = None) -> DataFrame:
     """Read a date-partitioned table back with a known schema and column order."""

@@ -34,6 +34,15 @@ def test_published_messages_are_appended(spark, scratch):
     assert spark.read.parquet(f"{scratch}/log").count() == 2
 
 
+def test_a_date_without_rows_loses_its_old_gold_rows(spark, small_dir, scratch):
+    gold = jobs.gold_features(spark, small_dir, out_dir=scratch)
+    path, before = jobs._house(spark, scratch, "gold").gold(), gold.count()
+    gold.limit(3).withColumn("event_date", F.lit("2031-01-01").cast("date")).write.mode("append").partitionBy("event_date").parquet(path)
+    assert spark.read.parquet(path).count() == before + 3
+    assert jobs.gold_features_incremental(spark, small_dir, "2031-01-01", "2031-01-02", out_dir=scratch).count() == 0
+    assert spark.read.parquet(path).count() == before
+
+
 def test_store_starts_with_an_empty_batch(spark, scratch):
     path, schema = f"{scratch}/cells", f"{store.CELL_SCHEMA}, new_ms long"
     cell = [("silver_latest", "uv#1#2", "d", "event_ts", bytearray((5).to_bytes(8, "big")), 5)]
@@ -65,7 +74,7 @@ class _State:
 
 
 def test_older_rows_neither_replace_carried_values_nor_stop_the_stream():
-    fn = stateful._impute_fn("c", "f", 600_000, ["c_imputed"])
+    fn = stateful._impute_fn("c", "f", 600_000, False, ["c_imputed"])
     state = _State(0)
 
     def feed(minute, value):

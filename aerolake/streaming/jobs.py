@@ -4,7 +4,8 @@ Every job takes a session, the log source (a Kafka configuration or a folder
 of log files replayed in arrival order), and an output folder holding its
 checkpoints and sinks.  Jobs run with an ``availableNow`` trigger by default
 (drain what is there, then stop; rerunning resumes from the checkpoint) and
-return the table they maintain, read back.
+return the table they maintain, read back.  With another ``trigger``, such as
+``{"processingTime": "30 seconds"}``, a job runs until its query is stopped.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.feeds import AIR, FEEDS, TRAFFIC, UV, WEATHER
+from aerolake.feeds import AIR, FEEDS, TRAFFIC, UV, WEATHER, FeedSpec
 from aerolake.functions import columns as C
 from aerolake.ml import model as aqi_model
 from aerolake.operators import clean, latest
@@ -36,8 +37,9 @@ class LogSource:
     options: dict = field(default_factory=dict)
     files_per_trigger: int = 1
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return log_stream(spark, self.path, self.fmt, self.options, self.files_per_trigger)
+    def read(self, spark: SparkSession, *feeds: FeedSpec) -> DataFrame:
+        """The log as a stream; from Kafka only the topics of the given feeds are read (all without any)."""
+        return log_stream(spark, self.path, self.fmt, self.options, self.files_per_trigger, [f.topic for f in feeds])
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -80,7 +82,7 @@ def silver_latest_stream(spark: SparkSession, source: LogSource, out_dir: str, f
                          trigger: dict | None = None) -> DataFrame:
     """Decode and clean one feed's messages and keep the latest value per site in the cell store."""
     _prepare(spark)
-    log = source.read(spark)
+    log = source.read(spark, FEEDS[feed])
     rows = traffic_imputed_stream(log, in_order=True) if feed == "traffic" else feed_stream(log, FEEDS[feed])
     store_path = f"{out_dir}/store"
     sink = sinks.latest_cells_sink(spark, store_path, store.SILVER_LAYOUTS[feed])
@@ -98,19 +100,19 @@ def _drain_to_folder(df: DataFrame, out_dir: str, trigger: dict | None = None) -
     return spark.read.schema(df.schema).parquet(f"{out_dir}/rows")
 
 
-def dedup_readings_stream(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+def dedup_readings_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Air readings, one per (lat, lon, event_ts) across micro-batches (state evicted by watermark)."""
     _prepare(spark)
-    air = feed_stream(source.read(spark), AIR)
-    return _drain_to_folder(air.select("lat", "lon", "event_ts", "aqi", "pm25", "data_provider"), out_dir)
+    air = feed_stream(source.read(spark, AIR), AIR)
+    return _drain_to_folder(air.select("lat", "lon", "event_ts", "aqi", "pm25", "data_provider"), out_dir, trigger)
 
 
-def late_drop_stream(spark: SparkSession, source: LogSource, out_dir: str, delay: str = "2 hours") -> DataFrame:
+def late_drop_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None, delay: str = "2 hours") -> DataFrame:
     """Cleaned weather readings; readings later than the lateness bound are dropped."""
     _prepare(spark)
-    weather = feed_stream(source.read(spark), WEATHER, delay=delay)
+    weather = feed_stream(source.read(spark, WEATHER), WEATHER, delay=delay)
     return _drain_to_folder(weather.select("lat", "lon", "event_ts", "temperature", "humidity", "wind_speed"),
-                            out_dir)
+                            out_dir, trigger)
 
 
 def downsample_minute(df: DataFrame, unit: str = "minute") -> DataFrame:
@@ -123,26 +125,26 @@ def downsample_minute(df: DataFrame, unit: str = "minute") -> DataFrame:
     return bucketed.dropDuplicatesWithinWatermark(["geo_key", "minute_ts"])
 
 
-def downsample_minute_stream(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+def downsample_minute_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Weather readings downsampled to one per rounded site and minute."""
     _prepare(spark)
-    weather = feed_stream(source.read(spark), WEATHER, delay="6 hours", ranges=False, dedup=False)
+    weather = feed_stream(source.read(spark, WEATHER), WEATHER, delay="6 hours", ranges=False, dedup=False)
     out = downsample_minute(weather).select("geo_key", "minute_ts", "event_ts", "temperature", "humidity")
-    return _drain_to_folder(out, out_dir)
+    return _drain_to_folder(out, out_dir, trigger)
 
 
-def impute_last_travel_time_stream(spark: SparkSession, source: LogSource, out_dir: str,
+def impute_last_travel_time_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None,
                                    idle_ms: int | None = None) -> DataFrame:
     """Traffic travel times filled from each site's previous reading by event time, carried in keyed state.
 
     A reading appears once the watermark has passed it.
     """
     _prepare(spark)
-    traffic = feed_stream(source.read(spark), TRAFFIC)
+    traffic = feed_stream(source.read(spark, TRAFFIC), TRAFFIC)
     imputed = stateful.impute_last_value(traffic, idle_ms=idle_ms, in_order=True)
     out = imputed.select("lat", "lon", "event_ts", "current_travel_time_imputed", "free_flow_travel_time_imputed",
                          "state_fresh")
-    return _drain_to_folder(out, out_dir)
+    return _drain_to_folder(out, out_dir, trigger)
 
 
 def landed_avro_rows(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -256,17 +258,17 @@ def joined_feature_inputs(log: DataFrame) -> DataFrame:
     return attach_stream(with_air, uv, {"uv_index": "uv_index", "uv_provider": "data_provider"}, "uv_event_ts")
 
 
-def join_weather_traffic_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+def join_weather_traffic_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Weather joined with imputed traffic by exact site within two minutes, one row per reading."""
     _prepare(spark)
     log = source.read(spark)
     wt = join_weather_traffic_stream(feed_stream(log, WEATHER), traffic_imputed_stream(log))
     out = wt.select("lat", "lon", "event_ts", "temperature", "humidity", "current_travel_time_imputed",
                     "free_flow_travel_time_imputed", "free_flow_speed")
-    return _drain_to_folder(out, out_dir)
+    return _drain_to_folder(out, out_dir, trigger)
 
 
-def attach_air_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+def attach_air_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Weather-traffic rows left-joined with raw air readings within two minutes."""
     _prepare(spark)
     log = source.read(spark)
@@ -274,15 +276,15 @@ def attach_air_job(spark: SparkSession, source: LogSource, out_dir: str) -> Data
     with_air = attach_stream(wt, feed_stream(log, AIR, dedup=False),
                              {"label_aqi": "aqi", "pm25": "pm25", "pm10": "pm10"}, "air_event_ts")
     return _drain_to_folder(with_air.select("lat", "lon", "event_ts", "air_event_ts", "label_aqi", "pm25", "pm10"),
-                            out_dir)
+                            out_dir, trigger)
 
 
-def attach_uv_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+def attach_uv_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Air-enriched rows left-joined with raw UV readings within two minutes."""
     _prepare(spark)
     joined = joined_feature_inputs(source.read(spark))
     return _drain_to_folder(
-        joined.select("lat", "lon", "event_ts", "air_event_ts", "uv_event_ts", "uv_index", "uv_provider"), out_dir)
+        joined.select("lat", "lon", "event_ts", "air_event_ts", "uv_event_ts", "uv_index", "uv_provider"), out_dir, trigger)
 
 
 def join_geo_stream(log: DataFrame, tolerance_s: int = 60, delay: str = "6 hours", downsample: bool = False
@@ -313,13 +315,13 @@ def join_geo_stream(log: DataFrame, tolerance_s: int = 60, delay: str = "6 hours
                          tolerance_s, key=("geo_key",))
 
 
-def join_geo_job(spark: SparkSession, source: LogSource, out_dir: str) -> DataFrame:
+def join_geo_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Four feeds joined on the rounded site within sixty seconds."""
     _prepare(spark)
     joined = join_geo_stream(source.read(spark))
     out = joined.select("geo_key", "event_ts", "traffic_event_ts", "air_event_ts", "uv_event_ts", "temperature",
                         "current_travel_time", "label_aqi", "uv_index")
-    return _drain_to_folder(out, out_dir)
+    return _drain_to_folder(out, out_dir, trigger)
 
 
 # --- end-to-end streams ---------------------------------------------------------------------
@@ -409,11 +411,11 @@ def monitor_sink(spark: SparkSession, path: str, k: int = 5):
     return write
 
 
-def monitor_recent_stream(spark: SparkSession, source: LogSource, out_dir: str, k: int = 5) -> DataFrame:
+def monitor_recent_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None, k: int = 5) -> DataFrame:
     """Side query: five newest joined rows of every micro-batch, appended to a monitor table."""
     _prepare(spark)
     joined = join_geo_stream(source.read(spark), downsample=True).select(
         "geo_key", "event_ts", "temperature", "current_travel_time", "label_aqi", "uv_index")
-    q = sinks.start(joined, f"{out_dir}/checkpoint", sink=monitor_sink(spark, f"{out_dir}/monitor", k))
+    q = sinks.start(joined, f"{out_dir}/checkpoint", sink=monitor_sink(spark, f"{out_dir}/monitor", k), trigger=trigger)
     sinks.run_to_end(q)
     return spark.read.parquet(f"{out_dir}/monitor")

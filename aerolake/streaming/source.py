@@ -1,7 +1,7 @@
 """Streaming sources: the feed message log and landed files.
 
 ``log_stream`` reads the message log either from Kafka (``fmt="kafka"``,
-subscribed to the four feed topics from the earliest offset) or from a folder
+subscribed to the wanted feeds' topics from the earliest offset) or from a folder
 of log files with the same columns, one or more files per micro-batch.
 ``feed_stream`` decodes one feed's messages, cleans them like the batch jobs
 and declares the event-time watermark once, on the source.
@@ -9,6 +9,8 @@ and declares the event-time watermark once, on the source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +34,12 @@ FEED_DELAY = {"weather": "2 hours", "traffic": "10 minutes", "air": "6 hours", "
 
 
 def log_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
-               options: dict[str, str] | None = None, files_per_trigger: int = 1) -> DataFrame:
+               options: dict[str, str] | None = None, files_per_trigger: int = 1,
+               topics: Sequence[str] = ()) -> DataFrame:
     """The message log as a streaming DataFrame with the log's column names."""
     opts = dict(options or {})
     if fmt == "kafka":
-        opts.setdefault("subscribe", ",".join(FEEDS_BY_TOPIC))
+        opts.setdefault("subscribe", ",".join(topics or FEEDS_BY_TOPIC))
         opts.setdefault("startingOffsets", "earliest")
         opts.setdefault("failOnDataLoss", "false")
         return messages.from_kafka(spark.readStream.format("kafka").options(**opts).load())

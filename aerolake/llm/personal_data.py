@@ -34,22 +34,50 @@ CANDIDATES = {
 }
 KINDS = [*RULES, "secret"]
 
+BEFORE, AFTER = 24, 8
+
+# Numbers in the usual formats of cards, wherever a group of digits starts: each match takes one digit and looks
+# ahead for the number and what follows it, so digits around a number cannot hide it.
+FORMATS = {
+    "card": r"[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}",
+}
+AHEAD = {k: rf"(?<![0-9])(?=((?:{p})(?![0-9]))((?s:.{{0,{AFTER}}})))[0-9]" for k, p in FORMATS.items()}
+
 # Made-up candidates the trees learn from, and the share of them held out to set thresholds.
 TRAINING_ROWS = 6000
 HELD_OUT = 0.3
 PRECISION = 0.98
 
-BEFORE, AFTER = 24, 8
 
+@dataclass(frozen=True)
+class Search:
+    """A pattern of one kind; ``ahead`` patterns take one character and have the match and what follows as groups."""
+
+    kind: str
+    pattern: str
+    proposed: bool = True
+    ahead: bool = False
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_{self.proposed}_{self.ahead}".lower()
 
-def _spans(kind: str, pattern: str, proposed: bool) -> Column:
+    def all(self, group: int) -> Column:
+        return F.regexp_extract_all("text", F.lit(self.pattern), F.lit(group))
+
+
+SEARCHES = [*(Search(k, p, proposed=False) for k, p in RULES.items()), *(Search(k, p) for k, p in CANDIDATES.items()),
+            *(Search(k, p, ahead=True) for k, p in AHEAD.items())]
+
+
+def _spans(number: int, search: Search) -> Column:
     """Matches in order, each with the length of the text since the last one and what stands around it."""
-    found, pieces = F.col(f"found_{kind}_{proposed}".lower()), F.col(f"pieces_{kind}_{proposed}".lower())
+    found, pieces, rest = (F.col(f"{c}_{search.name}") for c in ("found", "pieces", "rest"))
     numbers = F.filter(F.sequence(F.lit(0), F.size(found)), lambda i: i > 0)
     return F.transform(numbers, lambda i: F.struct(
-        F.lit(KINDS.index(kind)).alias("kind"), F.lit(proposed).alias("proposed"), i.alias("n"),
-        F.char_length(pieces[i - 1]).alias("gap"), found[i - 1].alias("match"),
-        F.right(pieces[i - 1], F.lit(BEFORE)).alias("before"), F.left(pieces[i], F.lit(AFTER)).alias("after")))
+        F.lit(KINDS.index(search.kind)).alias("kind"), F.lit(search.proposed).alias("proposed"), F.lit(number).alias("search"), i.alias("n"),
+        F.char_length(pieces[i - 1]).alias("gap"), (F.lit(1) if search.ahead else F.char_length(found[i - 1])).alias("taken"), found[i - 1].alias("match"),
+        F.right(pieces[i - 1], F.lit(BEFORE)).alias("before"), (rest[i - 1] if search.ahead else F.left(pieces[i], F.lit(AFTER))).alias("after")))
 
 
 def _digits(match: Column) -> Column:
@@ -76,25 +104,31 @@ def _passes(kind: Column, match: Column) -> Column:
 
 
 def spans_of(texts: DataFrame) -> DataFrame:
-    """All rule matches that pass and all proposed candidates of ``key``, ``text``, with ``start`` and ``end``."""
-    wanted = [(k, p, False) for k, p in RULES.items()] + [(k, p, True) for k, p in CANDIDATES.items()]
+    """All rule matches that pass and all proposed candidates of ``key``, ``text``, with ``start`` and ``end``.
+
+    ``valid`` marks numbers with the digits and sum of a card.  Card candidates
+    that are part of a longer row of digits need it.
+    """
     may = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+")), "ip": F.col("has_digit"), "card": F.col("has_digit")}
     texts = texts.select("key", F.monotonically_increasing_id().alias("row"), "text", F.col("text").rlike("[0-9]").alias("has_digit"))
     found = texts.withColumns({
-        f"found_{k}_{new}".lower(): F.when(F.col("has_digit") if new else may[k], F.regexp_extract_all("text", F.lit(p), F.lit(0)))
-        for k, p, new in wanted})
-    cut = found.withColumns({
-        f"pieces_{k}_{new}".lower(): F.when(F.size(f"found_{k}_{new}".lower()) > 0, F.split("text", p, -1)) for k, p, new in wanted})
+        f"found_{s.name}": F.when(F.col("has_digit") if s.proposed else may[s.kind], s.all(int(s.ahead))) for s in SEARCHES})
+    some = {s: F.size(f"found_{s.name}") > 0 for s in SEARCHES}
+    cut = found.withColumns({f"pieces_{s.name}": F.when(some[s], F.split("text", s.pattern, -1)) for s in SEARCHES}
+                            | {f"rest_{s.name}": F.when(some[s], s.all(2)) for s in SEARCHES if s.ahead})
     each = cut.select("key", "row", F.inline(F.flatten(F.array(*[
-        F.coalesce(_spans(k, p, new), F.array().cast(_SPAN_TYPE)) for k, p, new in wanted]))))
-    order = Window.partitionBy("row", "kind", "proposed").orderBy("n")
-    length = F.char_length("match")
-    end = F.sum(F.col("gap") + length).over(order)
-    placed = each.withColumn("end", end.cast("long")).withColumn("start", F.col("end") - length)
-    return placed.where(F.col("proposed") | _passes(F.col("kind"), F.col("match"))).drop("row", "n", "gap")
+        F.coalesce(_spans(i, s), F.array().cast(_SPAN_TYPE)) for i, s in enumerate(SEARCHES)]))))
+    order = Window.partitionBy("row", "search").orderBy("n")
+    start = F.sum(F.col("gap") + F.col("taken")).over(order) - F.col("taken")
+    placed = each.withColumn("start", start.cast("long")).withColumn("end", F.col("start") + F.char_length("match"))
+    card = F.col("kind") == KINDS.index("card")
+    inside = F.col("before").rlike(r"[0-9][\x20-]?$") | F.col("after").rlike(r"^[\x20-]?[0-9]")
+    passed = placed.withColumn("passes", F.when(~F.col("proposed") | card, _passes(F.col("kind"), F.col("match"))).otherwise(False))
+    return passed.where(F.col("passes") | (F.col("proposed") & ~(card & inside))).withColumn("valid", card & F.col("passes")).drop(
+        "row", "search", "n", "gap", "taken", "passes")
 
 
-_SPAN_TYPE = "array<struct<kind:int,proposed:boolean,n:int,gap:int,match:string,before:string,after:string>>"
+_SPAN_TYPE = "array<struct<kind:int,proposed:boolean,search:int,n:int,gap:int,taken:int,match:string,before:string,after:string>>"
 
 
 def features(df: DataFrame) -> DataFrame:
@@ -133,6 +167,9 @@ def made_up_candidates(spark: SparkSession, rows: int) -> DataFrame:
     shapes = [
         (card, 1, digits(16, 1), words), (card, 1, F.concat_ws("-", *(digits(4, i) for i in range(4))), words),
         (card, 1, F.concat_ws(" ", *(digits(4, i) for i in range(4))), F.lit("card: ")), (card, 1, digits(15, 2), words),
+        (card, 1, F.concat_ws(" ", *(digits(4, i) for i in range(4))), F.concat(digits(4, 7), F.lit(" "))), (card, 1, digits(16, 1), F.concat(digits(16, 7), F.lit(" "))),
+        (card, 1, F.concat_ws("-", digits(4, 1), digits(6, 2), digits(5, 3)), F.concat(digits(2, 7), F.lit(", "))),
+        (card, 1, F.concat_ws(" ", digits(4, 1), digits(6, 2), digits(5, 3)), words),
         (phone, 1, F.concat(F.lit("("), digits(3, 1), F.lit(") "), digits(3, 2), dash, digits(4, 3)), words),
         (phone, 1, F.concat_ws("-", digits(3, 1), digits(3, 2), digits(4, 3)), F.lit("call ")),
         (secret, 1, hexed(40, 1), F.lit('the token = "')), (secret, 1, hexed(32, 2), F.lit("secret: ")),
@@ -196,20 +233,24 @@ def train(spark: SparkSession, rows: int = TRAINING_ROWS, precision: float = PRE
 def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Spans by ``key`` (a struct of ``doc_id`` and a hash of the text): ``start``, ``end``, ``kind`` and whether a rule found them.
 
-    A proposed span that overlaps one of a rule is dropped.
+    A proposed span that overlaps one of a rule is dropped, as is a card number
+    with a wrong sum that overlaps one with the right sum.
     """
     keyed = docs.select(key_of().alias("key"), "text").where("text is not null and text <> ''")
     every = spans_of(keyed)
     both = staged(every, "spans", work_root(docs.sparkSession, "personal-data"))
-    rules = both.where("not proposed").select("key", "start", "end", "kind", F.lit(False).alias("proposed"))
-    chosen = model.selected(both.where("proposed").distinct()).select("key", "start", "end", "kind", F.lit(True).alias("proposed"))
-    joined = rules.unionByName(chosen).distinct()
-    ahead = Window.partitionBy("key").orderBy("start", "proposed", "end", "kind")
-    behind = Window.partitionBy("key").orderBy(F.desc("start"), "proposed", "end", "kind")
-    of_rule = lambda c: F.when(~F.col("proposed"), F.col(c))
-    marked = joined.withColumn("reached", F.max(of_rule("end")).over(ahead)).withColumn("next", F.min(of_rule("start")).over(behind))
-    clear = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce(F.col("next"), F.col("end")) >= F.col("end"))
-    return marked.where(~F.col("proposed") | clear).drop("reached", "next")
+    columns = ["key", "start", "end", "kind", "proposed", "valid"]
+    chosen = model.selected(both.where("proposed").distinct()).select(columns)
+    joined = both.where("not proposed").select(columns).unionByName(chosen).distinct()
+    ahead = Window.partitionBy("key").orderBy("start", "proposed", F.desc("valid"), "end", "kind")
+    behind = Window.partitionBy("key").orderBy(F.desc("start"), "proposed", F.desc("valid"), "end", "kind")
+    clear = {}
+    for name, strong in (("rule", ~F.col("proposed")), ("valid", F.col("valid"))):
+        reached = F.max(F.when(strong, F.col("end"))).over(ahead)
+        following = F.min(F.when(strong, F.col("start"))).over(behind)
+        clear[f"clear_of_{name}"] = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(following, F.col("end")) >= F.col("end"))
+    wrong = (F.col("kind") == KINDS.index("card")) & ~F.col("valid")
+    return joined.withColumns(clear).where(~F.col("proposed") | (F.col("clear_of_rule") & (F.col("clear_of_valid") | ~wrong))).drop("valid", *clear)
 
 
 def key_of() -> Column:

@@ -70,3 +70,13 @@ def test_redaction(spark, model):
             (None, "[EMAIL]"), (6, "[EMAIL]"), (6, "[EMAIL]")]
     assert got == sorted(((d, t, t and len(t)) for d, t in want), key=str)
     assert P.redact(docs.limit(0), model).count() == 0
+
+
+def test_cards_beside_other_digits(spark, model):
+    texts = ["on 4929 3483 8514 6306 4111 1111 1111 1111 the", "on 4929348385146306 4111111111111111 the", "on 4111-1111-1111-1111 2026 the",
+             "on 2026 4111-1111-1111-1111 the", "on 12 3782 822463 10005 12 the"]
+    cards = [["4929 3483 8514 6306", "4111 1111 1111 1111"], ["4929348385146306", "4111111111111111"], ["4111-1111-1111-1111"], ["4111-1111-1111-1111"], ["3782 822463 10005"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in P.report(docs, model).collect():
+        want = {f"card:{texts[r.doc_id].index(c)}:{texts[r.doc_id].index(c) + len(c)}" for c in cards[r.doc_id]}
+        assert want <= set(r.spans.split(",")), (texts[r.doc_id], r.spans)

@@ -6,16 +6,20 @@ Suffixes at anchors whose 64 bytes occur again are sorted in runs, front-coded
 and exchanged; loser trees combine the runs and never compare a prefix that is
 known to be shared.  The common prefixes of neighbours then bound which strings
 can occur twice, and hashes of those strings settle it.
+
+Suffixes at one anchor have to meet in one place.  Where they are very many, the
+strings around the anchor are dealt out and counted one by one instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm import words as W
@@ -29,6 +33,12 @@ GRAM = 64
 RUN_SUFFIXES = 20_000
 MERGED_SUFFIXES = 20_000
 
+# Anchors with more suffixes than this are not merged; their strings are counted by hash.
+COMMON_ANCHOR = 1_000
+
+# Strings that start within so many bytes share all but the ends; what they share is counted first.
+STEP = 50
+
 # Longer texts are searched in overlapping parts; anchors leave 24 bits for a place within a part.
 PART_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
@@ -143,6 +153,20 @@ def merged(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, int, int,
             node //= 2
 
 
+def _wanted_anchors(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes, int, int, int, int]]:
+    """Text key, place of the bytes in their text, bytes, first and last string, anchor and its hash, where ``grams`` has the hash."""
+    keys, wanted = batch["key"].to_pylist(), batch["grams"]
+    for row, base, flat, bounds in _parts(batch["text"]):
+        text, first, last, place, grams = anchors(flat, bounds)
+        data, grams = flat.tobytes(), grams.view(np.int64)
+        ends = np.searchsorted(text, np.arange(len(bounds)))
+        for t in range(len(bounds) - 1):
+            own = slice(ends[t], ends[t + 1])
+            hit = np.flatnonzero(np.isin(grams[own], wanted[row + t].values.to_numpy())) + own.start
+            for i, j, a, g in zip(first[hit].tolist(), last[hit].tolist(), place[hit].tolist(), grams[hit].tolist()):
+                yield keys[row + t], base - int(bounds[t]), data, i, j, a, g
+
+
 def _runs(parts: int):
     """Sorted front-coded runs of the suffixes at wanted anchors.
 
@@ -167,17 +191,8 @@ def _runs(parts: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, found = TaskContext.get().partitionId() << 20, {}
         for batch in batches:
-            keys, wanted = batch["key"].to_pylist(), batch["grams"]
-            for row, base, flat, bounds in _parts(batch["text"]):
-                text, first, last, place, grams = anchors(flat, bounds)
-                data = flat.tobytes()
-                ends = np.searchsorted(text, np.arange(len(bounds)))
-                for t in range(len(bounds) - 1):
-                    own = slice(ends[t], ends[t + 1])
-                    hit = np.flatnonzero(np.isin(grams[own].view(np.int64), wanted[row + t].values.to_numpy())) + own.start
-                    for i, j, a, g in zip(first[hit].tolist(), last[hit].tolist(), place[hit].tolist(), grams[hit].tolist()):
-                        entry = (g % parts, data[a: j + LENGTH], data[i:a], j - i + 1)
-                        found.setdefault(entry, []).append((keys[row + t], base + i - int(bounds[t])))
+            for key, base, data, i, j, a, g in _wanted_anchors(batch):
+                found.setdefault((g % parts, data[a: j + LENGTH], data[i:a], j - i + 1), []).append((key, base + i))
                 if len(found) >= RUN_SUFFIXES:
                     yield close(found, run)
                     run, found = run + 1, {}
@@ -236,6 +251,84 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)], ["key", "start", "end"])
 
 
+_CONTEXT = "gram long, context long, key long, start long, ahead long, strings long, data binary"
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that strings with one anchor cover, by their hash; a task sends bytes that it has just sent only once."""
+    names, types = zip(*(c.split() for c in _CONTEXT.split(", ")))
+    types = [pa.binary() if t == "binary" else pa.int64() for t in types]
+    rows, sent = [], set()
+    for batch in batches:
+        for key, base, data, i, j, a, g in _wanted_anchors(batch):
+            covered = data[i: j + LENGTH]
+            context = int.from_bytes(hashlib.blake2b(covered, digest_size=8).digest(), "little", signed=True)
+            rows.append((g, context, key, base + i, a - i, j - i + 1, None if (g, context) in sent else covered))
+            sent.add((g, context))
+            if len(rows) >= RUN_SUFFIXES:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                rows, sent = [], set()
+    if rows:
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of what all strings have in common that start within one step, counted from the anchor; ``steps`` has the step's bit."""
+    for batch in batches:
+        for first, end, flat, bounds in W.text_blocks(batch["data"]):
+            own = batch.slice(first, end - first)
+            ahead, strings = own["ahead"].to_numpy(), own["strings"].to_numpy()
+            low = (ahead - strings + 1) // STEP
+            n = ahead // STEP - low + 1
+            row = np.repeat(np.arange(len(n)), n)
+            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[row]
+            hashes = _rolled(flat, LENGTH - STEP + 1)[bounds[row] + ahead[row] - step * STEP]
+            yield pa.record_batch([own["gram"].take(pa.array(row)), own["context"].take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(1 << step)],
+                                  ["gram", "context", "hash", "steps"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the strings that start within the given steps."""
+    for batch in batches:
+        for first, end, flat, bounds in W.text_blocks(batch["data"]):
+            own = batch.slice(first, end - first)
+            n = own["strings"].to_numpy()
+            row = np.repeat(np.arange(len(n)), n)
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            step = (own["ahead"].to_numpy()[row] - at) // STEP
+            some = own["steps"].to_numpy()[row] >> step & 1 > 0
+            row, at = row[some], at[some]
+            hashes = _rolled(flat, LENGTH)[bounds[row] + at]
+            yield pa.record_batch([own["gram"].take(pa.array(row)), own["context"].take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(at)],
+                                  ["gram", "context", "hash", "at"])
+
+
+def _recurring(rows: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` occurs again at the same anchor."""
+    return rows.join(rows.groupBy("gram", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), ["gram", "hash"])
+
+
+def _common_spans(texts: DataFrame, folder: str) -> DataFrame:
+    """Spans of strings that occur more than once at anchors with very many suffixes: ``key``, ``start``, ``end``.
+
+    No step gathers what one anchor has: bytes, shared parts and strings are each dealt out by their own hash.
+    """
+    own = ["gram", "context"]
+    held = staged(texts.mapInArrow(_contexts, _CONTEXT), "contexts", folder)
+    different = held.where("data is not null").groupBy(own).agg(*[F.first(c).alias(c) for c in ("ahead", "strings", "data")])
+    different = staged(different, "different-contexts", folder)
+    shared = staged(different.mapInArrow(_shared_parts, "gram long, context long, hash long, steps long"), "shared-parts", folder)
+    steps = _recurring(shared).groupBy(own).agg(F.bit_or("steps").alias("steps"))
+    strings = staged(different.join(steps, own).mapInArrow(_strings, "gram long, context long, hash long, at long"), "strings", folder)
+    island = F.col("at") - F.row_number().over(Window.partitionBy(own).orderBy("at"))
+    again = _recurring(strings).select(*own, "at", island.alias("island")).groupBy(*own, "island").agg(
+        F.min("at").alias("first"), F.max("at").alias("last")).drop("island")
+    copies = held.groupBy(own).agg(F.count("*").alias("n"), F.first("strings").alias("strings")).where("n > 1").select(
+        *own, F.lit(0).cast("long").alias("first"), (F.col("strings") - 1).alias("last"))
+    return held.select(*own, "key", "start").join(again.unionByName(copies), own).select(
+        "key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, spans = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), batch["spans"].to_pylist()
@@ -279,13 +372,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([batch["key"].take(pa.array(row + text[first])), pa.array(grams[first].view(np.int64)), pa.array(times)], ["key", "gram", "times"])
 
     every = staged(texts.mapInArrow(found, "key long, gram long, times long"), "anchors", folder)
-    again = every.groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1").select("gram")
-    wanted = staged(every.join(again, "gram").groupBy("key").agg(F.collect_set("gram").alias("grams"), F.sum("times").alias("n")), "wanted", folder)
-    parts = (wanted.agg(F.sum("n")).first()[0] or 0) // MERGED_SUFFIXES + 1
+    again = every.groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1").select("gram", (F.col("n") > COMMON_ANCHOR).alias("common"))
+    wanted = staged(every.join(again, "gram").groupBy("key", "common").agg(F.collect_set("gram").alias("grams"), F.sum("times").alias("n")), "wanted", folder)
+    number = {r.common: r.n for r in wanted.groupBy("common").agg(F.sum("n").alias("n")).collect()}
+    parts = number.get(False, 0) // MERGED_SUFFIXES + 1
+
+    def having(common: bool) -> DataFrame:
+        return texts.join(wanted.where(F.col("common") == common).select("key", "grams"), "key")
 
-    runs = texts.join(wanted.select("key", "grams"), "key").mapInArrow(
+    runs = having(False).mapInArrow(
         _runs(parts), "part long, run long, n long, shared long, rest binary, ahead binary, strings long, holders binary")
     spans = runs.repartition("part").sortWithinPartitions("part", "run", "n").mapInArrow(_repeated, "key long, start long, end long")
+    if True in number:
+        spans = spans.unionByName(_common_spans(having(True), folder))
     spans = spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(staged(spans, "spans", folder), "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -40,8 +40,9 @@ def test_merge_gives_sorted_strings_and_their_common_prefixes():
         assert [c for _, _, c, _ in got[1:]] == [R._shared(a[3], b[3]) for a, b in zip(got, got[1:])]
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_equals_plain_count(spark, monkeypatch, small):
+@pytest.mark.parametrize("small, common", [(False, 1000), (True, 1000), (False, 1), (True, 4)])
+def test_equals_plain_count(spark, monkeypatch, small, common):
+    monkeypatch.setattr(R, "COMMON_ANCHOR", common)
     if small:
         monkeypatch.setattr(R, "RUN_SUFFIXES", 5)
         monkeypatch.setattr(R, "MERGED_SUFFIXES", 9)
@@ -70,3 +71,24 @@ def test_equals_plain_count(spark, monkeypatch, small):
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert got == want
     assert R.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_task_gathers_all_surroundings_of_a_passage(spark, monkeypatch):
+    rng = random.Random(2)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(410)
+    texts = [letters(150) + passage + letters(150) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    merged, repeated = spark.sparkContext.accumulator(0), R._repeated
+
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                merged.add(batch.num_rows)
+                yield batch
+        return repeated(seen())
+
+    monkeypatch.setattr(R, "_repeated", counted)
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in R.remove_repeats(docs).collect()}
+    assert [got[i] for i in range(1500)] == plain([t.encode() for t in texts], 400)
+    assert merged.value < 1000

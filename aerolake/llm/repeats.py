@@ -251,25 +251,32 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)], ["key", "start", "end"])
 
 
-_CONTEXT = "gram long, context long, key long, start long, ahead long, strings long, data binary"
+_CONTEXT = "gram long, context long, ahead long, strings long, data binary, keys array<long>, starts array<long>"
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that strings with one anchor cover, by their hash; a task sends bytes that it has just sent only once."""
-    names, types = zip(*(c.split() for c in _CONTEXT.split(", ")))
-    types = [pa.binary() if t == "binary" else pa.int64() for t in types]
-    rows, sent = [], set()
+    """The bytes that strings with one anchor cover, by their hash, and where they are; equal ones of a run are one row."""
+    names = [c.split()[0] for c in _CONTEXT.split(", ")]
+    types = [*[pa.int64()] * 4, pa.binary(), *[pa.list_(pa.int64())] * 2]
+
+    def close(found: dict) -> pa.RecordBatch:
+        rows = [(*about, keys, starts) for about, (keys, starts) in found.items()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    found, n = {}, 0
     for batch in batches:
         for key, base, data, i, j, a, g in _wanted_anchors(batch):
             covered = data[i: j + LENGTH]
             context = int.from_bytes(hashlib.blake2b(covered, digest_size=8).digest(), "little", signed=True)
-            rows.append((g, context, key, base + i, a - i, j - i + 1, None if (g, context) in sent else covered))
-            sent.add((g, context))
-            if len(rows) >= RUN_SUFFIXES:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                rows, sent = [], set()
-    if rows:
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            keys, starts = found.setdefault((g, context, a - i, j - i + 1, covered), ([], []))
+            keys.append(key)
+            starts.append(base + i)
+            n += 1
+            if len(found) >= RUN_SUFFIXES or n >= 10 * RUN_SUFFIXES:
+                yield close(found)
+                found, n = {}, 0
+    if found:
+        yield close(found)
 
 
 def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,9 +310,9 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["gram", "context", "hash", "at"])
 
 
-def _recurring(rows: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` occurs again at the same anchor."""
-    return rows.join(rows.groupBy("gram", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), ["gram", "hash"])
+def _recurring(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """The rows whose ``hash`` occurs again at the same anchor.  Both sides of the join are tables, so a frequent hash can be split."""
+    return rows.join(staged(rows.groupBy("gram", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), name, folder), ["gram", "hash"])
 
 
 def _common_spans(texts: DataFrame, folder: str) -> DataFrame:
@@ -315,18 +322,19 @@ def _common_spans(texts: DataFrame, folder: str) -> DataFrame:
     """
     own = ["gram", "context"]
     held = staged(texts.mapInArrow(_contexts, _CONTEXT), "contexts", folder)
-    different = held.where("data is not null").groupBy(own).agg(*[F.first(c).alias(c) for c in ("ahead", "strings", "data")])
+    different = held.groupBy(own).agg(*[F.first(c).alias(c) for c in ("ahead", "strings", "data")])
     different = staged(different, "different-contexts", folder)
     shared = staged(different.mapInArrow(_shared_parts, "gram long, context long, hash long, steps long"), "shared-parts", folder)
-    steps = _recurring(shared).groupBy(own).agg(F.bit_or("steps").alias("steps"))
+    steps = _recurring(shared, "recurring-parts", folder).groupBy(own).agg(F.bit_or("steps").alias("steps"))
     strings = staged(different.join(steps, own).mapInArrow(_strings, "gram long, context long, hash long, at long"), "strings", folder)
     island = F.col("at") - F.row_number().over(Window.partitionBy(own).orderBy("at"))
-    again = _recurring(strings).select(*own, "at", island.alias("island")).groupBy(*own, "island").agg(
+    again = _recurring(strings, "recurring-strings", folder).select(*own, "at", island.alias("island")).groupBy(*own, "island").agg(
         F.min("at").alias("first"), F.max("at").alias("last")).drop("island")
-    copies = held.groupBy(own).agg(F.count("*").alias("n"), F.first("strings").alias("strings")).where("n > 1").select(
+    copies = held.groupBy(own).agg(F.sum(F.size("keys")).alias("n"), F.first("strings").alias("strings")).where("n > 1").select(
         *own, F.lit(0).cast("long").alias("first"), (F.col("strings") - 1).alias("last"))
-    return held.select(*own, "key", "start").join(again.unionByName(copies), own).select(
-        "key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
+    every = staged(again.unionByName(copies), "recurring", folder)
+    return held.select(*own, F.arrays_zip("keys", "starts").alias("held")).join(every, own).select("first", "last", F.inline("held")).select(
+        F.col("keys").alias("key"), (F.col("starts") + F.col("first")).alias("start"), (F.col("starts") + F.col("last") + LENGTH).alias("end"))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

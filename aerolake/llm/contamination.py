@@ -7,7 +7,10 @@ them are compared position by position, so passages with replaced words count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,6 @@ from pyspark.sql import functions as F
 from aerolake.llm import words as W
 from aerolake.llm.batches import bound_batches
 
-# Word positions that each seed looks at.  Items of fewer than 10 words have no seeds.
-MASKS = ((0, 1, 2, 3, 4, 5, 6), (0, 1, 3, 4, 6, 8, 9), (0, 2, 3, 5, 7, 8, 9), (0, 1, 2, 5, 6, 8, 9))
-SPAN = 10
-
 # Words compared on either side of a seed.
 AROUND = 32
 
@@ -28,21 +27,50 @@ AROUND = 32
 OVERLAP = 13
 EQUAL_SHARE = 0.75
 
+# Word positions that each seed looks at.  Whichever 3 of 13 words are replaced, one of these fits between them.
+MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 7, 9, 10), (0, 2, 3, 5, 7, 8), (0, 1, 2, 7, 8, 9), (0, 1, 3, 4, 6, 7))
+
+
+@cache
+def masks_of(size: int) -> tuple[tuple[int, ...], ...]:
+    """Word positions of the seeds of items with ``size`` words: one has only equal words in every overlap."""
+    if size >= OVERLAP:
+        return MASKS
+    equal = ceil(EQUAL_SHARE * size)
+    missed = {frozenset(c) for c in combinations(range(size), size - equal)}
+    masks = [frozenset(c) for c in combinations(range(size), min(equal, 6))]
+    chosen = []
+    while missed:
+        best = max(masks, key=lambda mask: sum(mask.isdisjoint(c) for c in missed))
+        missed = {c for c in missed if not best.isdisjoint(c)}
+        chosen.append(tuple(sorted(best)))
+    return tuple(chosen)
+
 # Bits of the filter that tells which seeds any item has; its size never grows, and it only spares work.
 FILTER_BITS = 27
 
 
-def _seeds(column: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, word position, seed and surrounding words of the seeds that ``known`` may hold (all without it)."""
+def _seeds(column: pa.Array, known: np.ndarray | None, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, word position, seed and surrounding words of the seeds that ``known`` may hold (all without it).
+
+    Items of fewer than 13 words have seeds of their own for each of the ``sizes``; 13 stands for all longer ones.
+    """
     for first, _, flat, bounds in W.text_blocks(column):
         words, begin = W.hashed_words(flat, bounds, fold=True)
         text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
-        at = np.flatnonzero(np.arange(len(words)) + SPAN <= begin[1:][text])
-        if not len(at):
-            continue
-        short = np.concatenate([np.zeros(AROUND, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(AROUND + SPAN, np.uint32)])
-        for m, mask in enumerate(MASKS):
-            keys = np.full(len(at), m + 1, np.uint64)
+        own_size = np.minimum(np.diff(begin), OVERLAP)[text]
+        short = np.concatenate([np.zeros(AROUND, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(AROUND + OVERLAP, np.uint32)])
+        for size, m, mask in ((n, m, mask) for n in sizes for m, mask in enumerate(masks_of(n))):
+            lead, mask = mask[0], [p - mask[0] for p in mask]
+            at = np.arange(len(words))
+            at = at[at + mask[-1] < begin[1:][text]]
+            if known is None:
+                at = at[own_size[at] == size]
+                if size < OVERLAP:
+                    at = at[at == begin[text[at]] + lead]
+            if not len(at):
+                continue
+            keys = np.full(len(at), size << 32 | m + 1, np.uint64)
             for k, offset in enumerate(mask):
                 keys += words[at + offset] * np.uint64(2 * k + 3)
             keys = W.mix(keys)
@@ -50,12 +78,13 @@ def _seeds(column: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.ndar
             if known is not None:
                 bit = keys >> np.uint64(64 - FILTER_BITS)
                 found = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                # In a run of hits the first and every eighth see all of its words.
-                new = np.diff(np.concatenate([[-2], at[found]])) != 1
+                # In a long run of hits every eighth sees all of its words; the first eight may belong to different items.
                 keys, hit = keys[found], at[found]
-                keep = new | (hit % 8 == 0)
+                new = np.diff(np.concatenate([[-2], hit])) != 1
+                number = np.arange(len(hit))
+                keep = (number - np.maximum.accumulate(np.where(new, number, 0)) < 8) | (hit % 8 == 0)
                 keys, hit = keys[keep], hit[keep]
-            window = hit[:, None] + np.arange(2 * AROUND + SPAN)
+            window = hit[:, None] + np.arange(2 * AROUND + OVERLAP)
             real = (window - AROUND >= begin[text[hit]][:, None]) & (window - AROUND < begin[text[hit] + 1][:, None])
             yield first + text[hit], hit - begin[text[hit]], keys.view(np.int64), np.where(real, short[window], np.uint32(0))
 
@@ -84,6 +113,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document that holds a passage of a benchmark item: ``doc_id`` and its ``matches``, an array of
     ``item_id``, ``equal_words`` and ``first_word`` (the word of the document where the overlap begins).
 
+    A passage is 13 words in a row, or all words of a shorter item, of which
+    three quarters are equal in place.
+
     Words are runs of non-space characters, with A to Z lower-cased.  Null and
     empty texts match nothing; rows without ``doc_id`` share one row; repeated
     rows and items change nothing.  Other columns are ignored.
@@ -94,7 +126,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(W.hashed_words(flat, bounds)[1]) for _, _, flat, bounds in W.text_blocks(batch["text"]))])
-            for row, _, keys, around in _seeds(batch["text"], None):
+            for row, _, keys, around in _seeds(batch["text"], None, range(10, OVERLAP + 1)):
                 yield pa.record_batch([pa.array(keys), batch["item_id"].take(pa.array(row)), pa.array(sizes[row]), pa.array([x.tobytes() for x in around], pa.binary())],
                                       ["seed", "item_id", "item_words", "item_around"])
 
@@ -102,15 +134,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         of_items, "seed long, item_id long, item_words long, item_around binary")
 
     bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    held = items.select(F.shiftright(bit, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 7 as int))").alias("bit"))
-    cells = held.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
+    held = items.select(F.shiftright(bit, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 7 as int))").alias("bit"), F.least("item_words", F.lit(OVERLAP)).alias("size"))
+    cells = held.groupBy("byte").agg(F.bit_or("bit").alias("bits"), F.collect_set("size").alias("sizes")).toPandas()
+    present = sorted({int(n) for sizes in cells["sizes"] for n in sizes})
     places, values = cells["byte"].to_numpy(np.int64), cells["bits"].to_numpy(np.uint8)
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         known[places] = values
         for batch in batches:
-            for row, at, keys, around in _seeds(batch["text"], known):
+            for row, at, keys, around in _seeds(batch["text"], known, present):
                 yield pa.record_batch([pa.array(keys), batch["doc_id"].take(pa.array(row)), pa.array(at), pa.array([x.tobytes() for x in around], pa.binary())],
                                       ["seed", "doc_id", "at", "around"])
 

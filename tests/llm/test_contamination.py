@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
+from math import ceil
 
 from aerolake.llm import contamination as C
 
@@ -37,6 +39,29 @@ def test_finds_replaced_words_and_leaves_clean_texts(spark):
     got = {r.doc_id: {m.item_id for m in r.matches} for r in C.benchmark_overlaps(docs, benchmark).collect()}
     want = {i for i, t in enumerate(texts) if any(plain_overlap(t or "", x) for x in items[:5])}
     assert set(got) == want | {None} and len(want) >= 60
-    assert got[None] == {4} and got[122] == {3}
+    assert got[None] == {4} and got[122] == {3} and len(want) < len(texts)
     assert C.benchmark_overlaps(docs.limit(0), benchmark).count() == 0
     assert C.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+
+
+def test_some_seed_fits_between_any_replaced_words():
+    for size in range(10, 14):
+        for replaced in combinations(range(size), size - ceil(0.75 * size)):
+            places = [{p + at for p in mask} for mask in C.masks_of(size) for at in range(size - mask[-1] if size == 13 else 1)]
+            assert any(not p & set(replaced) for p in places), (size, replaced)
+
+
+def test_three_replaced_words_in_thirteen(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+    items = [" ".join(word() for _ in range(n)) for n in (10, 11, 12, 13, 16, 20)]
+    texts = []
+    for k in range(600):
+        part = items[k % len(items)].split()
+        part = part[:13]
+        for i in rng.sample(range(len(part)), len(part) - ceil(0.75 * len(part))):
+            part[i] = "other"
+        texts.append(" ".join([*(word() for _ in range(rng.randint(0, 30))), *part, *(word() for _ in range(rng.randint(0, 30)))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {m.item_id for m in r.matches} for r in C.benchmark_overlaps(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert [k for k in range(600) if k % len(items) not in got.get(k, ())] == []

@@ -126,7 +126,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(W.hashed_words(flat, bounds)[1]) for _, _, flat, bounds in W.text_blocks(batch["text"]))])
-            for row, _, keys, around in _seeds(batch["text"], None, range(10, OVERLAP + 1)):
+            for row, _, keys, around in _seeds(batch["text"], None, range(1, OVERLAP + 1)):
                 yield pa.record_batch([pa.array(keys), batch["item_id"].take(pa.array(row)), pa.array(sizes[row]), pa.array([x.tobytes() for x in around], pa.binary())],
                                       ["seed", "item_id", "item_words", "item_around"])
 

@@ -37,7 +37,7 @@ def test_finds_replaced_words_and_leaves_clean_texts(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, items[4], 1), (5, texts[5], 1)], "doc_id long, text string, seed int")
     benchmark = spark.createDataFrame(list(enumerate(items)) + [(7, None), (8, ""), (0, items[0])], "item_id long, text string")
     got = {r.doc_id: {m.item_id for m in r.matches} for r in C.benchmark_overlaps(docs, benchmark).collect()}
-    want = {i for i, t in enumerate(texts) if any(plain_overlap(t or "", x) for x in items[:5])}
+    want = {i for i, t in enumerate(texts) if any(plain_overlap(t or "", x) for x in items)}
     assert set(got) == want | {None} and len(want) >= 60
     assert got[None] == {4} and got[122] == {3} and len(want) < len(texts)
     assert C.benchmark_overlaps(docs.limit(0), benchmark).count() == 0
@@ -45,16 +45,16 @@ def test_finds_replaced_words_and_leaves_clean_texts(spark):
 
 
 def test_some_seed_fits_between_any_replaced_words():
-    for size in range(10, 14):
+    for size in range(1, 14):
         for replaced in combinations(range(size), size - ceil(0.75 * size)):
             places = [{p + at for p in mask} for mask in C.masks_of(size) for at in range(size - mask[-1] if size == 13 else 1)]
             assert any(not p & set(replaced) for p in places), (size, replaced)
 
 
-def test_three_replaced_words_in_thirteen(spark):
+def test_short_items_and_three_replaced_words_in_thirteen(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghij", k=4))
-    items = [" ".join(word() for _ in range(n)) for n in (10, 11, 12, 13, 16, 20)]
+    items = [" ".join(word() for _ in range(n)) for n in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 16, 20)]
     texts = []
     for k in range(600):
         part = items[k % len(items)].split()

@@ -10,9 +10,11 @@ from aerolake.llm import (
     licenses,
     near_duplicates,
     packing,
+    periodic,
     personal_data,
     quality,
     repeats,
+    token_counts,
     token_files,
     url_filter,
     web_archive,
@@ -78,3 +80,22 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """What is removed from every document as a repeat, with a digest of what remains."""
     found = repeats.remove_repeats(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_totals(spark: SparkSession, source_dir: str, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether they are more than ``limit``."""
+    docs = read_table(spark, source_dir, "documents")
+    return token_counts.count_tokens(docs, tokenizer_source("word_bpe_49k.json")).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of runs, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    found = periodic.periodic_runs(docs)
+    # The first run comes first among equals, as later ones have to repeat more often.
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -2,7 +2,8 @@
 
 Byte-pair tokenizers treat words apart from each other, so a worker encodes
 each distinct word once and joins remembered ids.  Texts where white space
-could tie words together, and other kinds of tokenizer, are encoded whole.
+could tie words together or that hold a special token's string, and other
+kinds of tokenizer, are encoded whole.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Distinct words a worker remembers before it starts afresh.
+# Distinct words a worker remembers before it forgets those that did not occur since it last did so.
 REMEMBERED = 600_000
 
 # White space within what stands between two spaces or line feeds.
@@ -33,13 +34,14 @@ def tokenizer_source(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens count as ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, the same that the tokenizer gives for whole texts."""
 
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         parts = json.loads(source)
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)", re.IGNORECASE)
         steps = parts["normalizer"]["normalizers"] if (parts["normalizer"] or {}).get("type") == "Sequence" else [parts["normalizer"]]
         before = parts["pre_tokenizer"] or {}
         first = before["pretokenizers"][0] if before.get("type") == "Sequence" else before
@@ -99,16 +101,17 @@ class TextEncoder:
             if self.kind == "spaced":
                 # An empty word or a lone line feed means a run of white space, which may be one token.
                 words = [("\n" + t.replace("\n", " \n")).split(" ") for t in some]
-                words = [None if "" in w or "\n" in w else w for w in words]
+                words = [None if "" in w or "\n" in w or t[:1].isspace() else w for t, w in zip(some, words)]
             else:
                 words = [None if "\x01" in t else t.replace("\n", " ").split(" ") for t in some]
+            words = [None if self.special.search(t) else w for t, w in zip(some, words)]
             needed = set().union(*(w for w in words if w))
-            known = self.known
+            if len(self.known) + len(needed) > REMEMBERED:
+                self.known, self.older = {}, self.known
+            known, older = self.known, self.older
             new = [w for w in needed if w not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(needed)
-            self._learn(new)
+            known.update((w, older[w]) for w in new if w in older)
+            self._learn([w for w in new if w not in older])
             for text, own in zip(some, words):
                 if own is None:
                     out.append(self._ids(text).tobytes())

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from aerolake.llm import packing, token_files
 from aerolake.llm.tokens import TextEncoder, tokenizer_source
@@ -20,9 +21,10 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr("aerolake.llm.tokens.REMEMBERED", 50)
     encoder, rng = TextEncoder(tokenizer_source(name)), random.Random(5)
-    texts = ["".join(rng.choices(["ab", "The", " ", " ", "\n", "'s", "é", "9", ".", "\t", "\x01", "<|endoftext|>"], k=rng.randint(0, 40)))
+    whole = Tokenizer.from_str(tokenizer_source(name))
+    texts = ["".join(rng.choices(["ab", "The", " ", " ", "\n", "'s", "é", "9", ".", "\t", "\xa0", "\x01", "<|endoftext|>", "<|EndOfText|>"], k=rng.randint(0, 40)))
              for _ in range(2000)]
-    assert encoder.encode(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
 def test_fullest_combination_equals_brute_force():

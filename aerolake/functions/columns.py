@@ -177,11 +177,14 @@ def _bytes_to_double(values: pd.Series) -> pd.Series:
 
 def double_to_bytes(x) -> Column:
     """8-byte big-endian IEEE-754 encoding of a double."""
-    return _double_to_bytes(_col(x).cast("double"))
+    c = _col(x).cast("double")
+    # pandas takes NaN for null, so NaN doesn't pass through it.
+    return F.when(F.isnan(c), F.unhex(F.lit("7FF8000000000000"))).otherwise(_double_to_bytes(c))
 
 
 def bytes_to_double(b) -> Column:
-    return _bytes_to_double(_col(b))
+    nan = F.hex(_col(b)).rlike("^[7F]FF(?!0{13}$).{13}$")
+    return F.when(nan, F.lit(float("nan"))).otherwise(_bytes_to_double(_col(b)))
 
 
 def bool_to_byte(x) -> Column:

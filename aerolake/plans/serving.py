@@ -13,6 +13,7 @@ from aerolake.plans import frames
 from aerolake.plans import lakehouse as L
 from aerolake.session import tune, work_root
 from aerolake.sources import catalog, history, store, tables
+from aerolake.sources.cell_log import CellLog
 
 SILVER_TIE_BREAK = {
     "weather": clean.WEATHER_SILVER, "traffic": clean.TRAFFIC_SILVER, "air": clean.AIR_SILVER,
@@ -25,38 +26,40 @@ def read_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, source_dir, "serving_cells")
 
 
-def merge_into_store(spark: SparkSession, store_df: DataFrame, new_cells: DataFrame, out_dir: str) -> DataFrame:
-    """Merge cells, write the changed cells and the new store snapshot, return the snapshot."""
-    merged = store.merge_cells(store_df, new_cells)
-    store.changed_cells(store_df, merged).write.mode("overwrite").parquet(f"{out_dir}/changed_cells")
-    merged.write.mode("overwrite").partitionBy("store_table").parquet(f"{out_dir}/store")
-    return spark.read.parquet(f"{out_dir}/store").select(*store.CELL_COLUMNS)
+def merge_into_store(spark: SparkSession, source_dir: str, newest: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Put the newest rows of some parts into the store under ``out_dir`` and return all its cells.
+
+    A store without cells starts from the landed snapshot.  Only changed cells are written.
+    """
+    cells = CellLog(spark, f"{out_dir}/store")
+    cells.load(read_store(spark, source_dir))
+    for part, rows in newest.items():
+        cells.apply(part, store.LAYOUTS[part].cells(rows))
+    return cells.read()
+
+
+def _newest_silver(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    return store.newest_rows(frames.silver(spark, source_dir, feed), SILVER_TIE_BREAK[feed])
 
 
 def upsert_latest_cells(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each site's newest cleaned air reading into the latest-value store."""
     tune(spark)
-    air = store.newest_rows(frames.silver(spark, source_dir, "air"), clean.AIR_SILVER)
-    cells = store.AIR_LAYOUT.cells(air)
-    return merge_into_store(spark, read_store(spark, source_dir), cells, out_dir or work_root(spark, "cells-air"))
+    return merge_into_store(spark, source_dir, {"air": _newest_silver(spark, source_dir, "air")}, out_dir or work_root(spark, "cells-air"))
 
 
 def backfill_silver_latest_cells(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest cleaned reading per site of all four feeds into the store."""
     tune(spark)
-    cells = reduce(lambda a, b: a.unionByName(b), [
-        layout.cells(store.newest_rows(frames.silver(spark, source_dir, feed), SILVER_TIE_BREAK[feed]))
-        for feed, layout in store.SILVER_LAYOUTS.items()
-    ])
-    return merge_into_store(spark, read_store(spark, source_dir), cells, out_dir or work_root(spark, "cells-silver"))
+    newest = {feed: _newest_silver(spark, source_dir, feed) for feed in store.SILVER_LAYOUTS}
+    return merge_into_store(spark, source_dir, newest, out_dir or work_root(spark, "cells-silver"))
 
 
 def upsert_gold_latest_cells(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest gold feature row per site into the gold latest-features cells."""
     tune(spark)
     gold = store.newest_rows(frames.gold(spark, source_dir))
-    cells = store.GOLD_LAYOUT.cells(gold)
-    return merge_into_store(spark, read_store(spark, source_dir), cells, out_dir or work_root(spark, "cells-gold"))
+    return merge_into_store(spark, source_dir, {"gold": gold}, out_dir or work_root(spark, "cells-gold"))
 
 
 def read_serving_store(spark: SparkSession, source_dir: str) -> DataFrame:

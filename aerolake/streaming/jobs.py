@@ -10,10 +10,12 @@ return the table they maintain, read back.  With another ``trigger``, such as
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.feeds import AIR, FEEDS, TRAFFIC, UV, WEATHER, FeedSpec
 from aerolake.functions import columns as C
@@ -21,8 +23,10 @@ from aerolake.ml import model as aqi_model
 from aerolake.operators import clean, latest
 from aerolake.session import tune
 from aerolake.sources import history, store
+from aerolake.sources.cell_log import CellLog
+from aerolake.sources.history import make_folder
 from aerolake.streaming import sinks, stateful
-from aerolake.streaming.source import feed_stream, landed_avro_stream, log_stream, with_geo_key
+from aerolake.streaming.source import FEED_DELAY, feed_stream, landed_avro_stream, log_stream, with_geo_key
 
 TEN_MINUTES_MS = 10 * 60 * 1000
 TWO_HOURS_MS = 2 * 60 * 60 * 1000
@@ -59,36 +63,50 @@ SERVING_COLUMNS = {
 }
 
 
-def serving_rows(spark: SparkSession, store_path: str, feed: str) -> DataFrame:
+def serving_rows(cells: CellLog, feed: str) -> DataFrame:
     """The latest-value rows of one feed, decoded from the cell store."""
-    layout = store.SILVER_LAYOUTS[feed]
-    rows = store.cells_to_rows(store.read_cells(spark, store_path), layout)
+    rows = store.cells_to_rows(cells.read(feed), store.SILVER_LAYOUTS[feed])
     return rows.select("row_key", "event_ts_ms", *SERVING_COLUMNS[feed])
 
 
-def traffic_imputed_stream(log: DataFrame, in_order: bool = False) -> DataFrame:
-    """Cleaned traffic with travel times imputed from each site's previous reading.
+def traffic_imputed_stream(log: DataFrame) -> DataFrame:
+    """Cleaned traffic with travel times imputed from each site's previous reading by event time.
 
-    Rows that come ``in_order`` lie behind the watermark, so only a sink may
-    follow; a join would drop them as late.
+    The rows lie behind the watermark, so only a sink may follow; a join would
+    drop them as late.  ``ordered_traffic`` gives them to joins.
     """
-    traffic = feed_stream(log, TRAFFIC)
-    imputed = stateful.impute_last_value(traffic, in_order=in_order)
+    imputed = stateful.impute_last_value(feed_stream(log, TRAFFIC), in_order=True)
     return clean.congestion_metrics(imputed, "current_travel_time_imputed", "free_flow_travel_time_imputed",
                                     "zeroed")
 
 
+def start_latest_stream(spark: SparkSession, source: LogSource, cells: CellLog, checkpoint: str, feed: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that puts the newest readings of one feed into its part of the latest-value store."""
+    _prepare(spark)
+    log = source.read(spark, FEEDS[feed])
+    rows = traffic_imputed_stream(log) if feed == "traffic" else feed_stream(log, FEEDS[feed])
+    return sinks.start(rows, checkpoint, sink=sinks.latest_cells_sink(cells, feed), trigger=trigger, name=f"latest-{feed}-{uuid.uuid4().hex[:6]}")
+
+
 def silver_latest_stream(spark: SparkSession, source: LogSource, out_dir: str, feed: str,
                          trigger: dict | None = None) -> DataFrame:
     """Decode and clean one feed's messages and keep the latest value per site in the cell store."""
-    _prepare(spark)
-    log = source.read(spark, FEEDS[feed])
-    rows = traffic_imputed_stream(log, in_order=True) if feed == "traffic" else feed_stream(log, FEEDS[feed])
-    store_path = f"{out_dir}/store"
-    sink = sinks.latest_cells_sink(spark, store_path, store.SILVER_LAYOUTS[feed])
-    q = sinks.start(rows, f"{out_dir}/checkpoint", sink=sink, trigger=trigger, output_mode="append")
-    sinks.run_to_end(q)
-    return serving_rows(spark, store_path, feed)
+    cells = CellLog(spark, f"{out_dir}/store")
+    sinks.run_to_end(start_latest_stream(spark, source, cells, f"{out_dir}/checkpoint", feed, trigger))
+    return serving_rows(cells, feed)
+
+
+def serve_all_feeds(spark: SparkSession, source: LogSource, cells: CellLog, checkpoints: str,
+                    trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep one latest-value store fresh from all four feeds, with one running query for each.
+
+    The queries run until they are stopped, by default with a micro-batch every
+    ten seconds.  Started again with the same ``checkpoints`` folder, they go on
+    where they stopped.
+    """
+    trigger = trigger or {"processingTime": "10 seconds"}
+    return [start_latest_stream(spark, source, cells, f"{checkpoints}/{feed}", feed, trigger) for feed in FEEDS]
 
 
 # --- single-operator streams --------------------------------------------------------------
@@ -174,6 +192,23 @@ def rolling_features_stream(spark: SparkSession, folder: str, schema, out_dir: s
 
 # --- stream-stream joins ------------------------------------------------------------------
 
+def ordered_traffic(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Imputed traffic as a stream that may be joined, by way of a folder that a query of its own fills.
+
+    Imputation in event-time order holds readings back until the watermark has
+    passed them.  Read from the folder they start a watermark of their own, so a
+    join doesn't take them for late.  With a trigger that drains the log the
+    folder is complete when this returns, else its query goes on.
+    """
+    rows = traffic_imputed_stream(source.read(spark, TRAFFIC)).drop("state_fresh")
+    folder = f"{out_dir}/ordered_traffic"
+    make_folder(spark, folder)
+    query = sinks.start(rows, f"{out_dir}/ordered_traffic_checkpoint", path=folder, trigger=trigger)
+    if sinks.drains(trigger):
+        sinks.run_to_end(query)
+    return spark.readStream.schema(rows.schema).parquet(folder).withWatermark("event_ts", FEED_DELAY["traffic"])
+
+
 def join_weather_traffic_stream(weather: DataFrame, traffic: DataFrame, tolerance_s: int = 120) -> DataFrame:
     """Inner interval join by exact site within the tolerance, then one row per weather reading.
 
@@ -247,42 +282,45 @@ def attach_stream(left: DataFrame, right: DataFrame, columns: dict[str, str], ti
     return plain_time(out.drop(*[f"_r_{k}" for k in key], "_lb", "_rb"), time_alias)
 
 
-def joined_feature_inputs(log: DataFrame) -> DataFrame:
+def weather_with_traffic(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Weather joined with imputed traffic by exact site within two minutes, one row per reading."""
+    traffic = ordered_traffic(spark, source, out_dir, trigger)
+    return join_weather_traffic_stream(feed_stream(source.read(spark, WEATHER), WEATHER), traffic)
+
+
+def with_air(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """The joined rows with every air reading within two minutes."""
+    air = feed_stream(source.read(spark, AIR), AIR, dedup=False)
+    return attach_stream(weather_with_traffic(spark, source, out_dir, trigger), air,
+                         {"label_aqi": "aqi", "pm25": "pm25", "pm10": "pm10"}, "air_event_ts")
+
+
+def joined_feature_inputs(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Weather joined with imputed traffic, then air and UV readings within two minutes."""
-    weather = feed_stream(log, WEATHER)
-    traffic = traffic_imputed_stream(log)
-    wt = join_weather_traffic_stream(weather, traffic)
-    air = feed_stream(log, AIR, dedup=False)
-    with_air = attach_stream(wt, air, {"label_aqi": "aqi", "pm25": "pm25", "pm10": "pm10"}, "air_event_ts")
-    uv = feed_stream(log, UV, dedup=False)
-    return attach_stream(with_air, uv, {"uv_index": "uv_index", "uv_provider": "data_provider"}, "uv_event_ts")
+    uv = feed_stream(source.read(spark, UV), UV, dedup=False)
+    return attach_stream(with_air(spark, source, out_dir, trigger), uv, {"uv_index": "uv_index", "uv_provider": "data_provider"}, "uv_event_ts")
 
 
 def join_weather_traffic_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Weather joined with imputed traffic by exact site within two minutes, one row per reading."""
     _prepare(spark)
-    log = source.read(spark)
-    wt = join_weather_traffic_stream(feed_stream(log, WEATHER), traffic_imputed_stream(log))
-    out = wt.select("lat", "lon", "event_ts", "temperature", "humidity", "current_travel_time_imputed",
-                    "free_flow_travel_time_imputed", "free_flow_speed")
+    out = weather_with_traffic(spark, source, out_dir, trigger).select(
+        "lat", "lon", "event_ts", "temperature", "humidity", "current_travel_time_imputed", "free_flow_travel_time_imputed",
+        "free_flow_speed")
     return _drain_to_folder(out, out_dir, trigger)
 
 
 def attach_air_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Weather-traffic rows left-joined with raw air readings within two minutes."""
     _prepare(spark)
-    log = source.read(spark)
-    wt = join_weather_traffic_stream(feed_stream(log, WEATHER), traffic_imputed_stream(log))
-    with_air = attach_stream(wt, feed_stream(log, AIR, dedup=False),
-                             {"label_aqi": "aqi", "pm25": "pm25", "pm10": "pm10"}, "air_event_ts")
-    return _drain_to_folder(with_air.select("lat", "lon", "event_ts", "air_event_ts", "label_aqi", "pm25", "pm10"),
-                            out_dir, trigger)
+    joined = with_air(spark, source, out_dir, trigger)
+    return _drain_to_folder(joined.select("lat", "lon", "event_ts", "air_event_ts", "label_aqi", "pm25", "pm10"), out_dir, trigger)
 
 
 def attach_uv_job(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Air-enriched rows left-joined with raw UV readings within two minutes."""
     _prepare(spark)
-    joined = joined_feature_inputs(source.read(spark))
+    joined = joined_feature_inputs(spark, source, out_dir, trigger)
     return _drain_to_folder(
         joined.select("lat", "lon", "event_ts", "air_event_ts", "uv_event_ts", "uv_index", "uv_provider"), out_dir, trigger)
 
@@ -326,29 +364,33 @@ def join_geo_job(spark: SparkSession, source: LogSource, out_dir: str, trigger:
 
 # --- end-to-end streams ---------------------------------------------------------------------
 
-def gold_features_stream(spark: SparkSession, source: LogSource, out_dir: str,
+def gold_features_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None,
                          idle_ms: int | None = TWO_HOURS_MS) -> DataFrame:
     """Join the four feeds, compute per-site features in state and serve the latest feature row.
 
-    Runs as two chained queries: the aligned rows land in a folder, and a
-    second query computes the features from that folder and upserts the gold
-    latest-feature cells once per micro-batch.
+    Three queries follow each other by way of folders: imputed traffic, aligned
+    rows, and the features, which follow event time whatever order readings
+    arrive in.  A row is served once the watermark, six hours behind the newest
+    reading, has passed it.  With a trigger that doesn't drain the log all three
+    run until they are stopped.
     """
     _prepare(spark)
-    joined = joined_feature_inputs(source.read(spark)).select(
+    joined = joined_feature_inputs(spark, source, out_dir, trigger).select(
         "lat", "lon", "event_ts", "label_aqi", "pm25", "pm10", "temperature", "humidity", "free_flow_speed",
         F.col("free_flow_travel_time_imputed").alias("free_flow_travel_time"),
         F.col("current_travel_time_imputed").alias("current_travel_time"),
     ).dropDuplicates(["lat", "lon", "event_ts"])
-    aligned = _drain_to_folder(joined, f"{out_dir}/aligned")
-    rows = spark.readStream.schema(aligned.schema).parquet(f"{out_dir}/aligned/rows").withWatermark(
-        "event_ts", "2 hours")
-    feats = stateful.rolling_features(rows, idle_ms=idle_ms)
-    store_path = f"{out_dir}/store"
-    q = sinks.start(feats, f"{out_dir}/features_checkpoint",
-                    sink=sinks.latest_cells_sink(spark, store_path, store.GOLD_LAYOUT))
-    sinks.run_to_end(q)
-    return store.cells_to_rows(store.read_cells(spark, store_path), store.GOLD_LAYOUT)
+    folder = f"{out_dir}/aligned"
+    make_folder(spark, folder)
+    aligning = sinks.start(joined, f"{out_dir}/aligned_checkpoint", path=folder, trigger=trigger)
+    if sinks.drains(trigger):
+        sinks.run_to_end(aligning)
+    # Rows without an air or UV reading leave the joins only once the watermark of those feeds has passed them.
+    rows = spark.readStream.schema(joined.schema).parquet(folder).withWatermark("event_ts", FEED_DELAY["air"])
+    cells = CellLog(spark, f"{out_dir}/store")
+    feats = stateful.rolling_features(rows, idle_ms=idle_ms, in_order=True)
+    sinks.run_to_end(sinks.start(feats, f"{out_dir}/features_checkpoint", sink=sinks.latest_cells_sink(cells, "gold"), trigger=trigger))
+    return store.cells_to_rows(cells.read("gold"), store.GOLD_LAYOUT)
 
 
 SCORED_COLUMNS = [
@@ -370,9 +412,12 @@ def scored_batch(batch: DataFrame, forest, features) -> DataFrame:
     }).select(*SCORED_COLUMNS)
 
 
-def gold_scored_stream(spark: SparkSession, source: LogSource, model_dir: str, out_dir: str,
+def gold_scored_stream(spark: SparkSession, source: LogSource, model_dir: str, out_dir: str, trigger: dict | None = None,
                        monitor: bool = True) -> DataFrame:
-    """Downsample, join on the rounded site, score AQI, append history and replace latest documents."""
+    """Downsample, join on the rounded site, score AQI, append history and replace latest documents.
+
+    With ``monitor`` each micro-batch's five newest rows also go to a monitor table.
+    """
     _prepare(spark)
     forest, features = aqi_model.load(spark, model_dir)
     joined = join_geo_stream(source.read(spark), downsample=True)
@@ -388,16 +433,13 @@ def gold_scored_stream(spark: SparkSession, source: LogSource, model_dir: str, o
             history.upsert_documents(spark, latest_path, scored, batch_id, key="key")
             counts = scored.agg(F.count(F.lit(1)).alias("rows")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             history.append_batch(spark, counts, batch_id, counts_path)
+            if monitor:
+                watch(scored, batch_id)
         finally:
             scored.unpersist()
 
-    q = sinks.start(joined, f"{out_dir}/checkpoint", sink=write)
-    mq = None
-    if monitor:
-        mq = sinks.start(joined, f"{out_dir}/monitor_checkpoint", sink=monitor_sink(spark, f"{out_dir}/monitor"))
-    sinks.run_to_end(q)
-    if mq is not None:
-        sinks.run_to_end(mq)
+    watch = monitor_sink(spark, f"{out_dir}/monitor")
+    sinks.run_to_end(sinks.start(joined, f"{out_dir}/checkpoint", sink=write, trigger=trigger))
     return history.read_documents(spark, latest_path)
 
 
@@ -412,7 +454,11 @@ def monitor_sink(spark: SparkSession, path: str, k: int = 5):
 
 
 def monitor_recent_stream(spark: SparkSession, source: LogSource, out_dir: str, trigger: dict | None = None, k: int = 5) -> DataFrame:
-    """Side query: five newest joined rows of every micro-batch, appended to a monitor table."""
+    """Side query: five newest joined rows of every micro-batch, appended to a monitor table.
+
+    Runs every 30 seconds until it is stopped, unless another ``trigger`` is given.
+    """
+    trigger = trigger or {"processingTime": "30 seconds"}
     _prepare(spark)
     joined = join_geo_stream(source.read(spark), downsample=True).select(
         "geo_key", "event_ts", "temperature", "current_travel_time", "label_aqi", "uv_index")

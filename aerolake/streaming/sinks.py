@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.sources import history, store
+from aerolake.sources.cell_log import CellLog
 
 
 def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
@@ -42,6 +43,11 @@ def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def drains(trigger: dict | None) -> bool:
+    """Whether a query with this trigger ends by itself once it has read what is there."""
+    return not trigger or "availableNow" in trigger or "once" in trigger
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, then surface any failure."""
     query.awaitTermination()
@@ -49,16 +55,11 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def latest_cells_sink(spark: SparkSession, store_path: str, layout: store.CellLayout,
-                      tie_break: list[str] = ()) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: upsert each site's newest reading of the batch as store cells."""
+def latest_cells_sink(cells: CellLog, part: str, tie_break: list[str] = ()) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: put each site's newest reading of the batch into its part of the latest-value store."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = store.newest_rows(batch, tie_break).persist()
-        try:
-            store.upsert_cells_bucketed(spark, store_path, layout.cells(newest), batch_id)
-        finally:
-            newest.unpersist()
+        cells.apply(part, store.LAYOUTS[part].cells(store.newest_rows(batch, tie_break)))
 
     return write
 

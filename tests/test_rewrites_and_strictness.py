@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.functions import json as J
 from aerolake.plans import ingest, jobs, model_jobs
 from aerolake.sources import landing, store
+from aerolake.sources.cell_log import CellLog
 from aerolake.streaming import stateful
 
 
@@ -44,11 +45,11 @@ def test_a_date_without_rows_loses_its_old_gold_rows(spark, small_dir, scratch):
 
 
 def test_store_starts_with_an_empty_batch(spark, scratch):
-    path, schema = f"{scratch}/cells", f"{store.CELL_SCHEMA}, new_ms long"
+    cells, schema = CellLog(spark, f"{scratch}/cells"), f"{store.CELL_SCHEMA}, new_ms long"
     cell = [("silver_latest", "uv#1#2", "d", "event_ts", bytearray((5).to_bytes(8, "big")), 5)]
-    for batch, rows in enumerate(([], cell, [])):
-        store.upsert_cells_bucketed(spark, path, spark.createDataFrame(rows, schema), batch)
-    assert store.read_cells(spark, path).count() == 1
+    for rows in ([], cell, []):
+        cells.apply("uv", spark.createDataFrame(rows, schema))
+    assert cells.read().count() == 1
 
 
 class _State:

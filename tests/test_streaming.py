@@ -12,7 +12,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.ml import model as aqi_model
 from aerolake.operators import windows
+from aerolake.sources.cell_log import CellLog
 from aerolake.streaming import jobs as S
 from aerolake.streaming.source import LOG_SCHEMA
 
@@ -82,6 +84,95 @@ def _weather(ts):
                             "data_provider": "p"})
 
 
+def _air(ts, aqi=2, site="44.0,5.0"):
+    return ("raw_air_quality", {"location": site, "updated_at": ts.strftime("%Y-%m-%dT%H:%M:%S.%f"), "aqi": aqi, "pm2_5": 1.0 * aqi,
+                                "pm10": 5.0, "no2": 1.0, "so2": 1.0, "o3": 1.0, "co": 1.0, "data_provider": "p"})
+
+
+def _uv(ts, uv_index=4.0, site="44.0,5.0"):
+    return ("raw_uv", {"location": site, "timestamp": ts.strftime("%Y-%m-%dT%H:%M:%S.%f"), "uv_index": uv_index, "data_provider": "p"})
+
+
+def _source(spark, scratch, batches):
+    _write_log(spark, f"{scratch}/log", batches)
+    return S.LogSource(path=f"{scratch}/log")
+
+
+# Readings of all feeds whose watermarks release everything before them.
+ENDS = [[_weather(_at(100_000)), _traffic(_at(100_000), 1), _air(_at(100_000)), _uv(_at(100_000))], [_traffic(_at(200_000), 1)]]
+
+
+def test_joined_travel_times_are_imputed_in_event_order(spark, scratch):
+    late = [[_weather(_at(0)), _traffic(_at(0), 10)], [_weather(_at(8)), _traffic(_at(8), 50)], [_weather(_at(4)), _traffic(_at(4), None)],
+            [_weather(_at(12)), _traffic(_at(12), None)], [_weather(_at(20)), _traffic(_at(30), 7)]]
+    rows = S.join_weather_traffic_job(spark, _source(spark, scratch, [*late, *ENDS]), f"{scratch}/out").where("event_ts < '2026-03-05'").collect()
+    assert sorted((r.event_ts, r.current_travel_time_imputed) for r in rows) == [(_at(0), 10), (_at(4), 10), (_at(8), 50), (_at(12), 50)]
+
+
+def test_air_and_uv_readings_are_attached_or_left_out(spark, scratch):
+    source = _source(spark, scratch, [[_weather(_at(0)), _traffic(_at(1), 10), _air(_at(1), 3), _air(_at(-1), 4), _air(_at(3), 5)],
+                                      [_weather(_at(10)), _traffic(_at(10), 10), _uv(_at(11), 6.0)], *ENDS])
+    early = "event_ts < '2026-03-05'"
+    air = S.attach_air_job(spark, source, f"{scratch}/air").where(early).collect()
+    assert sorted((r.event_ts, r.label_aqi or 0) for r in air) == [(_at(0), 3), (_at(0), 4), (_at(10), 0)]
+    uv = S.attach_uv_job(spark, source, f"{scratch}/uv").where(early).collect()
+    assert sorted((r.event_ts, r.uv_index or 0) for r in uv) == [(_at(0), 0), (_at(0), 0), (_at(10), 6.0)]
+
+
+def test_gold_features_follow_event_time(spark, scratch):
+    def minute(i):
+        return [_weather(_at(i)), _traffic(_at(i), i + 1), _air(_at(i), 1 + i % 3), _uv(_at(i))]
+
+    source = _source(spark, scratch, [minute(i) for i in (0, 20, 10, 40, 30)] + ENDS)
+    (row,) = S.gold_features_stream(spark, source, f"{scratch}/out").collect()
+    assert row.event_ts_sec == (_at(40) - dt.datetime(1970, 1, 1)).total_seconds()
+    assert (row.label_aqi, row.aqi_lag_1, row.aqi_lag_2, row.current_travel_time_roll_mean_4) == (2.0, 1.0, 3.0, (41 + 31 + 21 + 11) / 4)
+
+
+def test_scored_stream_keeps_history_latest_documents_and_a_monitor(spark, scratch):
+    rows = spark.createDataFrame([(float(i % 4), *[float(i)] * len(aqi_model.FEATURES)) for i in range(20)], [aqi_model.LABEL, *aqi_model.FEATURES])
+    aqi_model.save(spark, aqi_model.train(rows, trees=2, depth=2), f"{scratch}/models")
+    source = _source(spark, scratch, [[_weather(_at(i)), _traffic(_at(i), 10), _air(_at(i)), _uv(_at(i))] for i in range(7)])
+    (latest,) = S.gold_scored_stream(spark, source, f"{scratch}/models", f"{scratch}/out").collect()
+    history = spark.read.parquet(f"{scratch}/out/history")
+    assert latest.event_ts == history.agg(F.max("event_ts")).first()[0] and latest.predicted_aqi is not None
+    assert spark.read.parquet(f"{scratch}/out/monitor").groupBy("batch_id").count().where("count > 5").isEmpty()
+    joined = S.join_geo_job(spark, source, f"{scratch}/geo").select("event_ts", "traffic_event_ts").distinct()
+    assert joined.where("abs(unix_seconds(event_ts) - unix_seconds(traffic_event_ts)) > 60").isEmpty() and joined.count() == 19
+    top = S.monitor_recent_stream(spark, source, f"{scratch}/monitor", {"availableNow": True})
+    assert top.agg(F.max("event_ts")).first()[0] == latest.event_ts
+
+
+def test_repeated_and_late_readings_are_left_out(spark, scratch):
+    source = _source(spark, scratch, [[_air(_at(0)), _weather(_at(0))], [_air(_at(0)), _weather(_at(600))], [_weather(_at(500)), _air(_at(1))],
+                                      [_weather(_at(400)), _weather(_at(490))]])
+    assert sorted(r.event_ts for r in S.dedup_readings_stream(spark, source, f"{scratch}/air").collect()) == [_at(0), _at(1)]
+    assert sorted(r.event_ts for r in S.late_drop_stream(spark, source, f"{scratch}/late").collect()) == [_at(0), _at(490), _at(500), _at(600)]
+
+
+def test_running_streams_share_one_store(spark, scratch):
+    source, cells = _source(spark, scratch, [[_weather(_at(0)), _air(_at(0), 1)]]), CellLog(spark, f"{scratch}/store")
+
+    def serve(*batches):
+        queries = S.serve_all_feeds(spark, source, cells, f"{scratch}/checkpoints", {"processingTime": "1 second"})
+        try:
+            for batch in ([], *batches):
+                _write_log(spark, source.path, [batch] if batch else [])
+                for query in queries:
+                    query.processAllAvailable()
+            assert all(query.isActive for query in queries)
+        finally:
+            for query in queries:
+                query.stop()
+
+    serve([_air(_at(5), 3), _uv(_at(5), 7.0)])
+    assert S.serving_rows(cells, "air").first().aqi == 3 and S.serving_rows(cells, "uv").first().uv_index == 7.0
+    serve([_traffic(_at(5), 60), _air(_at(2), 5)], [END])
+    assert S.serving_rows(cells, "air").first().aqi == 3
+    assert {r.current_travel_time_imputed for r in S.serving_rows(cells, "traffic").collect()} == {60}
+    assert S.serving_rows(cells, "weather").count() == 1
+
+
 def test_minute_downsampling_keeps_first_arrival_per_minute(spark, scratch):
     log = f"{scratch}/log"
     _write_log(spark, log, [[_weather(T0 + dt.timedelta(seconds=5))], [_weather(T0 + dt.timedelta(seconds=50))],

@@ -29,7 +29,7 @@ def parse(text) -> Column:
     text = _col(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    return F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant"))
 
 
 def utf8_text(binary) -> Column:
@@ -107,3 +107,11 @@ def text_fields(text, fields: list[str]) -> Column:
     """
     schema = "struct<" + ",".join(f"`{f}`: string" for f in fields) + ">"
     return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+
+
+def as_spelt(text, field: str, value: Column) -> Column:
+    """The value of a field as text; a number as the JSON text spells it (``1.50``, ``1e3``), which parsing loses."""
+    number = value.try_cast("double")
+    spelt = F.regexp_extract(_col(text), rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    # A field of the same name further inside has another value, or the same one.
+    return F.when(number.isNotNull() & (spelt.try_cast("double") == number), spelt).otherwise(value)

@@ -35,9 +35,10 @@ def message_text(value="msg_value") -> Column:
 
 def decode_text_fields(log: DataFrame, fields: list[str] = ALL_MESSAGE_FIELDS) -> DataFrame:
     """Every listed top-level field as text; unreadable messages give nulls."""
-    decoded = J.text_fields(message_text(), fields)
-    return log.select("topic", "kafka_partition", "kafka_offset",
-                      *[decoded.getField(f).alias(f) for f in fields])
+    rows = log.select("topic", "kafka_partition", "kafka_offset", message_text().alias("_text"))
+    rows = rows.withColumn("_fields", J.text_fields("_text", fields))
+    return rows.select("topic", "kafka_partition", "kafka_offset",
+                       *[J.as_spelt("_text", f, F.col("_fields").getField(f)).alias(f) for f in fields])
 
 
 def decode_feed(log: DataFrame, spec: FeedSpec, keep: list[str] = ("broker_ts", "kafka_partition",

@@ -7,7 +7,7 @@ them are compared position by position, so passages with replaced words count.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 from math import ceil
@@ -50,17 +50,17 @@ def masks_of(size: int) -> tuple[tuple[int, ...], ...]:
 FILTER_BITS = 27
 
 
-def _seeds(column: pa.Array, known: np.ndarray | None, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, ...]]:
+def _seeds(column: pa.Array, known: np.ndarray | None, masks: dict[int, tuple[tuple[int, ...], ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Row, word position, seed and surrounding words of the seeds that ``known`` may hold (all without it).
 
-    Items of fewer than 13 words have seeds of their own for each of the ``sizes``; 13 stands for all longer ones.
+    ``masks`` has the seeds' word positions by the size of items; 13 stands for all longer ones.
     """
     for first, _, flat, bounds in W.text_blocks(column):
         words, begin = W.hashed_words(flat, bounds, fold=True)
         text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
         own_size = np.minimum(np.diff(begin), OVERLAP)[text]
         short = np.concatenate([np.zeros(AROUND, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(AROUND + OVERLAP, np.uint32)])
-        for size, m, mask in ((n, m, mask) for n in sizes for m, mask in enumerate(masks_of(n))):
+        for size, m, mask in ((n, m, mask) for n, own in masks.items() for m, mask in enumerate(own)):
             lead, mask = mask[0], [p - mask[0] for p in mask]
             at = np.arange(len(words))
             at = at[at + mask[-1] < begin[1:][text]]
@@ -72,18 +72,12 @@ def _seeds(column: pa.Array, known: np.ndarray | None, sizes: Iterable[int]) ->
                 continue
             keys = np.full(len(at), size << 32 | m + 1, np.uint64)
             for k, offset in enumerate(mask):
-                keys += words[at + offset] * np.uint64(2 * k + 3)
+                keys += words[at + offset] * W.PLACES[k]
             keys = W.mix(keys)
             hit = at
             if known is not None:
                 bit = keys >> np.uint64(64 - FILTER_BITS)
                 found = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                # In a long run of hits every eighth sees all of its words; the first eight may belong to different items.
-                keys, hit = keys[found], at[found]
-                new = np.diff(np.concatenate([[-2], hit])) != 1
-                number = np.arange(len(hit))
-                keep = (number - np.maximum.accumulate(np.where(new, number, 0)) < 8) | (hit % 8 == 0)
-                keys, hit = keys[keep], hit[keep]
             window = hit[:, None] + np.arange(2 * AROUND + OVERLAP)
             real = (window - AROUND >= begin[text[hit]][:, None]) & (window - AROUND < begin[text[hit] + 1][:, None])
             yield first + text[hit], hit - begin[text[hit]], keys.view(np.int64), np.where(real, short[window], np.uint32(0))
@@ -122,11 +116,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     bound_batches(spark)
+    masks = {n: masks_of(n) for n in range(1, OVERLAP + 1)}
 
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(W.hashed_words(flat, bounds)[1]) for _, _, flat, bounds in W.text_blocks(batch["text"]))])
-            for row, _, keys, around in _seeds(batch["text"], None, range(1, OVERLAP + 1)):
+            for row, _, keys, around in _seeds(batch["text"], None, masks):
                 yield pa.record_batch([pa.array(keys), batch["item_id"].take(pa.array(row)), pa.array(sizes[row]), pa.array([x.tobytes() for x in around], pa.binary())],
                                       ["seed", "item_id", "item_words", "item_around"])
 
@@ -136,7 +131,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     held = items.select(F.shiftright(bit, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 7 as int))").alias("bit"), F.least("item_words", F.lit(OVERLAP)).alias("size"))
     cells = held.groupBy("byte").agg(F.bit_or("bit").alias("bits"), F.collect_set("size").alias("sizes")).toPandas()
-    present = sorted({int(n) for sizes in cells["sizes"] for n in sizes})
+    present = {n: masks[n] for n in sorted({int(n) for sizes in cells["sizes"] for n in sizes})}
     places, values = cells["byte"].to_numpy(np.int64), cells["bits"].to_numpy(np.uint8)
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm import words as W
-from aerolake.llm.batches import block_pairs, bound_batches, whole_groups
+from aerolake.llm.batches import block_pairs, bound_batches, tidied, whole_groups
 from aerolake.llm.components import components
 from aerolake.session import staged, work_root
 
@@ -96,7 +96,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 ], ["doc_id", "n_shingles", "shape", "bands", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, shape binary, bands array<long>, bits binary")
+        tidied(sketched), "doc_id long, n_shingles long, shape binary, bands array<long>, bits binary")
 
 
 def _forest(near, n: int) -> Iterator[tuple[int, int]]:
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met = keys.join(shared, "key").join(single.select("doc_id", "bits"), "doc_id")
     met = block_pairs(met, F.ceil(F.col("size") / BUCKET_ROWS), F.col("doc_id")).select("key", "i", "j", "doc_id", "bits")
-    likely = met.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id").mapInArrow(_likely_links, "a long, b long")
+    likely = met.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id").mapInArrow(tidied(_likely_links), "a long, b long")
     families = components(likely)
 
     # Every document of a family, the smallest included, with the family's number of blocks.
@@ -196,9 +196,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).alias("parts"))
     members = staged(members.join(sizes, "family"), "members", folder)
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
-    sets = texts.mapInArrow(_with_shingles, "family long, parts long, doc_id long, shingles binary")
+    sets = texts.mapInArrow(tidied(_with_shingles), "family long, parts long, doc_id long, shingles binary")
     sets = block_pairs(sets, F.col("parts"), F.col("doc_id")).drop("parts")
-    linked = sets.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(_true_links, "a long, b long")
+    linked = sets.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(tidied(_true_links), "a long, b long")
     roots = components(linked)
 
     of_shape = first.join(roots, first["first_id"] == roots["id"], "left").select(

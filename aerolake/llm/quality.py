@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm import words as W
+from aerolake.llm.batches import bound_batches, tidied
 
 # The training sample: texts of each label, and lines used from each text.
 SAMPLE_TEXTS = 800
@@ -259,6 +260,7 @@ def score_texts(docs: DataFrame, field: LineField | None, least_share: float = 0
                 found = _judge(flat, bounds, field, least_share)
                 yield pa.record_batch([batch["doc_id"][first:end], *map(pa.array, found.values())], ["doc_id", *found])
 
+    bound_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(judged, f"doc_id {kind}, {SCORES}")
 
@@ -267,7 +269,8 @@ def keep_content(docs: DataFrame, field: LineField | None, least_share: float =
     """The documents that ``score_texts`` would keep, with all their columns."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [_judge(flat, bounds, field, least_share)["kept"] for _, _, flat, bounds in W.text_blocks(batch["text"])]
-            yield batch.filter(pa.array(np.concatenate([*good, np.zeros(0, bool)])))
+            for first, end, flat, bounds in W.text_blocks(batch["text"]):
+                yield batch.slice(first, end - first).filter(pa.array(_judge(flat, bounds, field, least_share)["kept"]))
 
-    return docs.mapInArrow(kept, docs.schema)
+    bound_batches(docs.sparkSession)
+    return docs.mapInArrow(tidied(kept), docs.schema)

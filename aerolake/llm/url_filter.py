@@ -54,13 +54,17 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Spread the ``weight`` of ``side``, ``host`` seeds over ``side``, ``source``, ``target``, ``share`` links.
 
     Each round passes on ``DAMPING`` of what arrived in the last one; a host's
-    score is all that ever arrived.  The result has ``side``, ``host``, ``score``.
+    score is all that ever arrived.  Rounds go on until little is left on either
+    side, measured by its own seeds.  The result has ``side``, ``host``, ``score``.
     """
+    def weights(df: DataFrame) -> dict[str, float]:
+        return {r["side"]: r["all"] for r in df.groupBy("side").agg(F.sum("score").alias("all")).collect()}
+
     root = work_root(seeds.sparkSession, "spread")
     arrived = staged(seeds.select("side", "host", F.col("weight").alias("score")), "round0", root)
     rounds = [arrived]
-    start = arrived.agg(F.sum("score")).first()[0] or 0.0
-    while (arrived.agg(F.sum("score")).first()[0] or 0.0) > REMAINING * start:
+    start = weights(arrived)
+    while any(left > REMAINING * start[side] for side, left in weights(arrived).items()):
         moved = arrived.withColumnRenamed("host", "source").join(links, ["side", "source"])
         arrived = staged(moved.groupBy("side", F.col("target").alias("host")).agg(
             F.sum(F.col("score") * F.col("share") * DAMPING).alias("score")), f"round{len(rounds)}", root)

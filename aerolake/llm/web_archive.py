@@ -27,6 +27,9 @@ from aerolake.session import staged, work_root
 LEAST_SHARED = 100
 BLOCK_LINES = 1000
 FILE_BYTES = 1 << 30
+
+# Bytes of records that one task reads back.
+TASK_BYTES = 16 << 20
 DATE = "2026-03-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -197,9 +200,10 @@ def read_pages(keys: DataFrame, index: list[tuple[str, str]]) -> DataFrame:
     if not index:
         return keys.sparkSession.createDataFrame([], "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
     routed = keys.select("key").distinct().mapInArrow(assign, "key string, file string").repartition("file").sortWithinPartitions("file", "key")
-    found = routed.mapInArrow(places, "file string, offset long, length long")
-    # Runs of neighbouring records are read together; one large archive is read by many tasks.
-    near = found.repartition("file", F.shiftright("offset", 24)).sortWithinPartitions("file", "offset")
+    found = staged(routed.mapInArrow(places, "file string, offset long, length long"), "places", work_root(keys.sparkSession, "archive-places"))
+    # Runs of neighbouring records are read together, in as many tasks as their bytes need; the rows here tell little of those.
+    tasks = (found.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    near = found.repartition(tasks, "file", F.shiftright("offset", 22)).sortWithinPartitions("file", "offset")
     return near.mapInArrow(fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -23,6 +23,9 @@ _BYTE_FOLDED = _BYTE.copy()
 _BYTE_FOLDED[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15 | 1
 
+# Factors for the words of a run, by place.  They have nothing in common, so that runs of the same words in another order differ.
+PLACES = _rng.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
@@ -107,5 +110,5 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     padded = np.concatenate([words, np.zeros(size, np.uint64)])
     total = left.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     for k in range(size):
-        total += np.where(k < left, padded[first + k], np.uint64(0)) * np.uint64((0xA0761D6478BD642F * (2 * k + 1)) % 2**64)
+        total += np.where(k < left, padded[first + k], np.uint64(0)) * PLACES[k]
     return mix(total), begin

@@ -65,3 +65,11 @@ def test_short_items_and_three_replaced_words_in_thirteen(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: {m.item_id for m in r.matches} for r in C.benchmark_overlaps(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
     assert [k for k in range(600) if k % len(items) not in got.get(k, ())] == []
+
+
+def test_items_inside_a_longer_item_are_all_found(spark):
+    words = random.Random(5).sample(range(100_000), 212)
+    items = [" ".join(map(str, words[i: i + 13])) for i in range(200)] + [" ".join(map(str, words))]
+    docs = spark.createDataFrame([(1, "before " + items[-1] + " after")], "doc_id long, text string")
+    (got,) = C.benchmark_overlaps(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {m.item_id for m in got.matches if m.equal_words == 13} == set(range(201))

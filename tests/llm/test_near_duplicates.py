@@ -39,7 +39,8 @@ def corpus(seed: int = 3) -> dict:
                 copy[rng.randrange(len(copy))] = word()
             texts[n] = " ".join(copy)
             n += 1
-    return texts | {n: "", n + 1: None, n + 2: "One  two\nTHREE", n + 3: "one two three", n + 4: " \t", n + 5: texts[0].upper()}
+    return texts | {n: "", n + 1: None, n + 2: "One  two\nTHREE", n + 3: "one two three", n + 4: " \t", n + 5: texts[0].upper(),
+                    n + 6: " ".join(rng.choices("ab", k=90)), n + 7: "a a a a b b b a a"}
 
 
 @pytest.mark.parametrize("small", [False, True])

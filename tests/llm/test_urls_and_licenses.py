@@ -27,6 +27,14 @@ def plain_scores(links: dict, seeds: set) -> dict:
     return score
 
 
+def test_distrust_goes_as_far_with_many_trusted_hosts(spark):
+    chain = [("http://far.org/", page("mid.org")), ("http://mid.org/", page("near.org")), ("http://near.org/", page("bad.net")), ("http://bad.net/es/", None)]
+    for trusted in (0, 600):
+        rows = [*chain, *((f"http://h{i}.com/", None) for i in range(trusted))]
+        pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+        assert {r.verdict for r in U.judge_urls(pages, URL_RULES).where("page_id < 4").collect()} == {"block"}
+
+
 def test_rules_and_link_scores(spark):
     rows = [
         (1, "http://good.com/a", page("fine.org", "mixed.org")), (2, "http://spam.net/es/1", page("spam.net")), (3, "http://feeds.org/x", page("spam.net", "spam.net")),

@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 import sys
 import types
 from collections.abc import Iterable
@@ -23,6 +24,13 @@ from tokenizers import Tokenizer
 # Distinct words a worker remembers before it forgets those that did not occur since it last did so.
 REMEMBERED = 600_000
 
+# Latin letters and marks after them, other than apostrophes: both tokenizers split such a word before its marks.
+_PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+# Byte-level vocabularies write a byte as the character of that number if it can be seen, else as the next from 256 on.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SEEN)}
+
 # White space within what stands between two spaces or line feeds.
 _INNER = re.compile(r"[^\S\n]")
 
@@ -55,6 +63,7 @@ class TextEncoder:
         if self.kind != "whole":
             ids = self._ids(self.mark)
             self.mark_id = int(ids[0]) if len(ids) == 1 else None
+            self.model, self.marks = self.tokenizer.model, {"": b""}
 
     @classmethod
     def shared(cls, source: str) -> TextEncoder:
@@ -68,8 +77,23 @@ class TextEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _plain(self, line: str, letters: str, marks: str) -> bytes:
+        """Ids of a plain word: the model takes its letters as they are, without looking for places to split."""
+        spaced = self.kind == "spaced"
+        if marks not in self.marks:
+            self.marks[marks] = self._ids(marks).tobytes()
+        letters = letters if line else " " + letters if spaced else letters.lower()
+        pieces = [t.id for t in self.model.tokenize(letters.encode().decode("latin-1").translate(_BYTES))]
+        if line:
+            pieces.insert(0, self.mark_id)
+        return struct.pack(f"<{len(pieces)}I", *pieces) + self.marks[marks]
+
     def _learn(self, words: list[str]) -> None:
-        """Encode words in runs with a mark between them, and cut the ids at the mark."""
+        """Encode words: plain ones each by itself, others in runs with a mark between them, cutting the ids at the mark."""
+        if self.mark_id is not None:
+            plain = [(w, _PLAIN.fullmatch(w)) for w in words]
+            self.known.update((w, self._plain(*m.groups())) for w, m in plain if m)
+            words = [w for w, m in plain if not m]
         if self.kind == "spaced":
             groups = [("", [w for w in words if w[:1] == "\n"], ""), (" ", [w for w in words if w[:1] != "\n"], "\n")]
         else:

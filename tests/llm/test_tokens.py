@@ -22,7 +22,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr("aerolake.llm.tokens.REMEMBERED", 50)
     encoder, rng = TextEncoder(tokenizer_source(name)), random.Random(5)
     whole = Tokenizer.from_str(tokenizer_source(name))
-    texts = ["".join(rng.choices(["ab", "The", " ", " ", "\n", "'s", "é", "9", ".", "\t", "\xa0", "\x01", "<|endoftext|>", "<|EndOfText|>"], k=rng.randint(0, 40)))
+    texts = ["".join(rng.choices(["ab", "The", "Zürich", ",", "_(", "<|", " ", " ", "\n", "'s", "é", "9", ".", "\t", "\xa0", "\x01", "<|endoftext|>", "<|EndOfText|>"], k=rng.randint(0, 40)))
              for _ in range(2000)]
     assert encoder.encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 

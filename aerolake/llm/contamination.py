@@ -14,6 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,7 @@ def _seeds(column: pa.Array, known: np.ndarray | None, masks: dict[int, tuple[tu
             if known is not None:
                 bit = keys >> np.uint64(64 - FILTER_BITS)
                 found = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                keys, hit = keys[found], at[found]
             window = hit[:, None] + np.arange(2 * AROUND + OVERLAP)
             real = (window - AROUND >= begin[text[hit]][:, None]) & (window - AROUND < begin[text[hit] + 1][:, None])
             yield first + text[hit], hit - begin[text[hit]], keys.view(np.int64), np.where(real, short[window], np.uint32(0))
@@ -88,6 +90,13 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
+        # Near seeds that lay text and item side by side in the same way see the same overlaps: one of them is enough.
+        at, item = batch["at"].to_numpy(), batch["item_id"]
+        about = (batch["row"].to_numpy(), item.fill_null(0).to_numpy(), item.is_null().to_numpy(zero_copy_only=False), at - batch["item_at"].to_numpy(), at // AROUND)
+        key = np.zeros(batch.num_rows, np.uint64)
+        for part in about:
+            key = W.mix(key + part.astype(np.int64).view(np.uint64))
+        batch = batch.take(pa.array(np.unique(key, return_index=True)[1]))
         a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("around", "item_around"))
         equal = np.concatenate([np.zeros((len(a), 1), np.int64), np.cumsum((a == b) & (a > 0), axis=1)], axis=1)
         length = np.minimum(OVERLAP, batch["item_words"].to_numpy())
@@ -121,12 +130,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(W.hashed_words(flat, bounds)[1]) for _, _, flat, bounds in W.text_blocks(batch["text"]))])
-            for row, _, keys, around in _seeds(batch["text"], None, masks):
-                yield pa.record_batch([pa.array(keys), batch["item_id"].take(pa.array(row)), pa.array(sizes[row]), pa.array([x.tobytes() for x in around], pa.binary())],
-                                      ["seed", "item_id", "item_words", "item_around"])
+            for row, at, keys, around in _seeds(batch["text"], None, masks):
+                yield pa.record_batch([pa.array(keys), batch["item_id"].take(pa.array(row)), pa.array(at), pa.array(sizes[row]), pa.array([x.tobytes() for x in around], pa.binary())],
+                                      ["seed", "item_id", "item_at", "item_words", "item_around"])
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropDuplicates().mapInArrow(
-        of_items, "seed long, item_id long, item_words long, item_around binary")
+        of_items, "seed long, item_id long, item_at long, item_words long, item_around binary")
 
     bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     held = items.select(F.shiftright(bit, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 7 as int))").alias("bit"), F.least("item_words", F.lit(OVERLAP)).alias("size"))
@@ -137,12 +146,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         known[places] = values
+        before = TaskContext.get().partitionId() << 40
         for batch in batches:
             for row, at, keys, around in _seeds(batch["text"], known, present):
-                yield pa.record_batch([pa.array(keys), batch["doc_id"].take(pa.array(row)), pa.array(at), pa.array([x.tobytes() for x in around], pa.binary())],
-                                      ["seed", "doc_id", "at", "around"])
+                yield pa.record_batch([pa.array(keys), batch["doc_id"].take(pa.array(row)), pa.array(before + row), pa.array(at), pa.array([x.tobytes() for x in around], pa.binary())],
+                                      ["seed", "doc_id", "row", "at", "around"])
+            before += batch.num_rows
 
-    hits = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_texts, "seed long, doc_id long, at long, around binary")
+    hits = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_texts, "seed long, doc_id long, row long, at long, around binary")
     found = hits.join(items, "seed").mapInArrow(_overlaps, "doc_id long, item_id long, equal_words long, first_word long")
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("equal_words", (-F.col("first_word")).alias("back"))).alias("best"))
     return best.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.batches import bound_batches
+from aerolake.llm.batches import bound_batches, tidied
 from aerolake.llm.tokens import TextEncoder, encoded
 from aerolake.session import staged, work_root
 
@@ -101,7 +101,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(out, types)], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "row long, doc_id long, piece int, start long, length long, ids binary")
+        tidied(cut), "row long, doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Distinct words a worker remembers before it forgets those that did not occur since it last did so.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 # Latin letters and marks after them, other than apostrophes: both tokenizers split such a word before its marks.
 _PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")

@@ -36,15 +36,20 @@ KINDS = [*RULES, "secret"]
 
 BEFORE, AFTER = 24, 8
 
-# Numbers in the usual formats of cards, wherever a group of digits starts: each match takes one digit and looks
-# ahead for the number and what follows it, so digits around a number cannot hide it.
+# Numbers in the usual formats of cards and of phones within a country, wherever a group of digits starts: each match
+# takes one digit and looks ahead for the number and what follows it, so digits around a number cannot hide it.
 FORMATS = {
     "card": r"[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}",
+    "phone": r"0[0-9]{2,4}[)\x20-]{1,2}[0-9]{3,4}[\x20-][0-9]{3,4}|0[0-9]{1,4}[)\x20/-]{1,2}[0-9]{5,9}|0[0-9](?:[\x20.-][0-9]{2}){4}"
+             r"|[0-9]{3}(?:[\x20.-][0-9]{3}){2}|[0-9]{7,11}",
 }
 AHEAD = {k: rf"(?<![0-9])(?=((?:{p})(?![0-9]))((?s:.{{0,{AFTER}}})))[0-9]" for k, p in FORMATS.items()}
 
+# A secret without any digit is only looked for in texts that give one by name.
+NAMED = r"[:=](?<=(?i:passw\w{0,5}|pwd|secret|token|api.?key)[\x22']?\s?[:=])"
+
 # Made-up candidates the trees learn from, and the share of them held out to set thresholds.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 9000
 HELD_OUT = 0.3
 PRECISION = 0.98
 
@@ -110,9 +115,10 @@ def spans_of(texts: DataFrame) -> DataFrame:
     that are part of a longer row of digits need it.
     """
     may = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+")), "ip": F.col("has_digit"), "card": F.col("has_digit")}
+    proposed = {"secret": F.col("has_digit") | F.col("text").rlike(NAMED)}
     texts = texts.select("key", F.monotonically_increasing_id().alias("row"), "text", F.col("text").rlike("[0-9]").alias("has_digit"))
     found = texts.withColumns({
-        f"found_{s.name}": F.when(F.col("has_digit") if s.proposed else may[s.kind], s.all(int(s.ahead))) for s in SEARCHES})
+        f"found_{s.name}": F.when(proposed.get(s.kind, F.col("has_digit")) if s.proposed else may[s.kind], s.all(int(s.ahead))) for s in SEARCHES})
     some = {s: F.size(f"found_{s.name}") > 0 for s in SEARCHES}
     cut = found.withColumns({f"pieces_{s.name}": F.when(some[s], F.split("text", s.pattern, -1)) for s in SEARCHES}
                             | {f"rest_{s.name}": F.when(some[s], s.all(2)) for s in SEARCHES if s.ahead})
@@ -144,6 +150,9 @@ def features(df: DataFrame) -> DataFrame:
         "f_runs": F.size(F.split(match, "[^0-9]+")), "f_changes": F.size(F.split(match, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")),
         "f_different": F.size(F.array_distinct(F.split(F.substring(match, 1, 64), ""))),
         "f_named": flag(before.rlike(r"(token|secret|key|passw\w*|pwd|auth)\W{0,5}$") | F.lower(match).rlike("^(akia|ghp_|sk-|passw\\w*=|token=|secret=|api_?key=)")),
+        "f_assigned": flag(before.rlike(r"(passw\w*|pwd|secret|token|api.?key)[\x22']?\s?[:=]\s?[\x22']?$")),
+        "f_called": flag(before.rlike(r"(phone|mobile|cell|fax|call|dial|tel|telefon\w*|t[ée]l[ée]phone\w*|anruf\w*|appele\w*|llam\w*)(\s\w{1,5})?\W{0,4}$")),
+        "f_zero": flag(match.startswith("0")),
         "f_number_near": flag(before.rlike(r"[0-9][\s.,:/-]*$") | after.rlike(r"^[\s.,:/-]*[0-9]")),
         "f_joined": flag(before.rlike(r"[a-z0-9]$") | after.rlike("^[A-Za-z0-9]")),
         "f_path": flag(before.rlike(r"[/\\.:@#&?=]$")),
@@ -152,7 +161,7 @@ def features(df: DataFrame) -> DataFrame:
 
 
 FEATURES = ["f_kind_card", "f_kind_phone", "f_size", "f_digits", "f_digit_share", "f_upper", "f_hex", "f_marks", "f_runs",
-            "f_changes", "f_different", "f_named", "f_number_near", "f_joined", "f_path"]
+            "f_changes", "f_different", "f_named", "f_assigned", "f_called", "f_zero", "f_number_near", "f_joined", "f_path"]
 
 
 def made_up_candidates(spark: SparkSession, rows: int) -> DataFrame:
@@ -163,7 +172,7 @@ def made_up_candidates(spark: SparkSession, rows: int) -> DataFrame:
     hexed = lambda n, salt: F.left(F.sha2(F.concat("id", F.lit(salt)).cast("string"), 256), F.lit(n))
     letters = lambda n, salt: F.left(F.translate(hexed(64, salt), "0123456789abcdef", "aeionrstlhdmucgp"), F.lit(n))
     card, phone, secret = (KINDS.index(k) for k in ("card", "phone", "secret"))
-    words, dash, line = F.lit("the order of "), F.lit("-"), F.lit("=")
+    words, dash, line, zero = F.lit("the order of "), F.lit("-"), F.lit("="), F.lit("0")
     shapes = [
         (card, 1, digits(16, 1), words), (card, 1, F.concat_ws("-", *(digits(4, i) for i in range(4))), words),
         (card, 1, F.concat_ws(" ", *(digits(4, i) for i in range(4))), F.lit("card: ")), (card, 1, digits(15, 2), words),
@@ -172,6 +181,12 @@ def made_up_candidates(spark: SparkSession, rows: int) -> DataFrame:
         (card, 1, F.concat_ws(" ", digits(4, 1), digits(6, 2), digits(5, 3)), words),
         (phone, 1, F.concat(F.lit("("), digits(3, 1), F.lit(") "), digits(3, 2), dash, digits(4, 3)), words),
         (phone, 1, F.concat_ws("-", digits(3, 1), digits(3, 2), digits(4, 3)), F.lit("call ")),
+        (phone, 1, F.concat_ws(" ", F.concat(zero, digits(2, 1)), digits(4, 2), digits(4, 3)), words),
+        (phone, 1, F.concat_ws(" ", F.concat(zero, digits(1, 1)), *(digits(2, i) for i in range(2, 6))), words),
+        (phone, 1, F.concat(zero, digits(2, 1), F.lit("/"), digits(7, 2)), words), (phone, 1, F.concat(zero, digits(3, 1), F.lit(" "), digits(6, 2)), words),
+        (phone, 1, F.concat_ws(" ", *(digits(3, i) for i in range(3))), F.lit("call ")), (phone, 1, digits(10, 1), F.lit("phone: ")),
+        (phone, 1, F.concat(zero, digits(9, 1)), F.lit("call us on ")), (phone, 1, digits(9, 1), F.lit("tel. ")),
+        (secret, 1, letters(18, 7), F.lit("password: ")), (secret, 1, letters(14, 8), F.lit('token = "')), (secret, 1, letters(22, 9), F.lit("secret=")),
         (secret, 1, hexed(40, 1), F.lit('the token = "')), (secret, 1, hexed(32, 2), F.lit("secret: ")),
         (secret, 1, F.concat(F.lit("AKIA"), F.upper(hexed(16, 3))), words), (secret, 1, F.concat(F.lit("password="), hexed(12, 4)), words),
         (secret, 1, F.concat(F.lit("ghp_"), hexed(36, 5)), words), (secret, 1, hexed(40, 6), words),
@@ -180,6 +195,10 @@ def made_up_candidates(spark: SparkSession, rows: int) -> DataFrame:
         (card, 0, digits(14, 4), F.lit("/archive/")), (card, 0, F.concat_ws(" ", *(digits(3, i) for i in range(5))), F.lit("7 ")),
         (phone, 0, F.concat_ws(" ", digits(3, 1), digits(3, 2), digits(4, 3)), F.lit("sums 41 ")),
         (phone, 0, F.concat_ws(".", digits(2, 1), digits(3, 2), digits(4, 3)), F.lit("v1.")),
+        (phone, 0, F.concat_ws(" ", *(digits(3, i) for i in range(3))), words), (phone, 0, digits(10, 2), words), (phone, 0, digits(10, 2), F.lit("id: ")),
+        (phone, 0, digits(8, 2), F.lit("on ")), (phone, 0, F.concat(zero, digits(8, 2)), F.lit("part no. ")), (phone, 0, digits(7, 2), words),
+        (phone, 0, F.concat_ws(" ", F.concat(zero, digits(1, 1)), *(digits(2, i) for i in range(2, 6))), F.lit("drawn: 12 ")),
+        (secret, 0, letters(14, 7), F.lit("the secret ")), (secret, 0, letters(16, 8), F.lit("of a token ")), (secret, 0, letters(13, 9), F.lit("note: ")),
         (secret, 0, letters(18, 1), words), (secret, 0, F.concat(letters(9, 2), dash, letters(11, 3)), words),
         (secret, 0, F.concat(letters(8, 2), F.lit("/"), letters(7, 3), F.lit("/"), digits(4, 1)), F.lit("https:/")),
         (secret, 0, F.concat(F.initcap(letters(12, 4)), F.initcap(letters(9, 5))), words), (secret, 0, F.repeat(line, 24), words),

@@ -80,3 +80,17 @@ def test_cards_beside_other_digits(spark, model):
     for r in P.report(docs, model).collect():
         want = {f"card:{texts[r.doc_id].index(c)}:{texts[r.doc_id].index(c) + len(c)}" for c in cards[r.doc_id]}
         assert want <= set(r.spans.split(",")), (texts[r.doc_id], r.spans)
+
+
+def test_national_phones_and_secrets_of_letters(spark, model):
+    cases = [
+        ("write or call 020 7946 0958 today", "phone", "020 7946 0958"), ("the office, 06 12 34 56 78, is open", "phone", "06 12 34 56 78"),
+        ("Büro 030/1234567 in Berlin", "phone", "030/1234567"), ("phone: 2125550100 now", "phone", "2125550100"), ("call 912 345 678 now", "phone", "912 345 678"),
+        ("use password: hunterpasswordlong here", "secret", "hunterpasswordlong"),
+        ("a total of 912 345 678 people", None, None), ("from 01/02/2020 to 2021-03-04 in 1234567890 steps", None, None),
+        ("the secret understanding of multidimensional considerations", None, None), ("note: internationalisation matters", None, None),
+    ]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in P.report(docs, model).collect()}
+    want = {i: f"{kind}:{t.index(what)}:{t.index(what) + len(what)}" if kind else "" for i, (t, kind, what) in enumerate(cases)}
+    assert got == want

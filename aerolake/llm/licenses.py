@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spellings that count as equal.
@@ -21,27 +23,16 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
 }
 
-# Full texts.
-TEXTS = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
-whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
-WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
-CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
-CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-}
+# Entire texts, one file for each licence.
+TEXTS = Path(__file__).parent / "license_texts"
+
+# Many copies leave out what some licences have after this line: how to apply them.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+
+# Lines with a year or a place for one after "copyright", and titles such as "The MIT License (MIT)".
+LEFT_OUT = (r"(?m)^\W*copyright\W+(?:c\W+)?(?:[0-9]|year|yyyy).*$|^\W*all rights reserved\W*$"
+            r"|^\W*(?:the )?(?:[\w-]+ ){1,2}license(?: \(\w+\))?\W*$")
 
 
 def canonical(text: Column) -> Column:
@@ -49,14 +40,24 @@ def canonical(text: Column) -> Column:
     out = F.lower(text)
     for other, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(other), F.lit(usual))
-    out = F.regexp_replace(out, r"(?m)^\W*copyright\W+(?:c\W+)?[0-9].*$|^\W*(?:the )?\w+ license(?: \(\w+\))?\W*$", "")
+    out = F.regexp_replace(out, LEFT_OUT, "")
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
-def known_licenses(spark, texts: dict[str, list[str]] | None = None) -> DataFrame:
+def entire_texts() -> dict[str, list[str]]:
+    """Each licence's text, and its text up to the last term where more follows."""
+    found = {}
+    for file in sorted(TEXTS.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, last, more = text.partition(LAST_TERM)
+        found[file.stem] = [text, *([terms, terms + last] if more else [])]
+    return found
+
+
+def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """Digests of the canonical forms of known licence texts: ``license``, ``size``, ``digest``."""
-    texts = texts or {k: [*NOTICES.get(k, []), *([TEXTS[k]] if k in TEXTS else [])] for k in {**NOTICES, **TEXTS}}
-    rows = spark.createDataFrame([(k, t) for k, group in texts.items() for t in group], "license string, text string")
+    known = [texts] if texts else [NOTICES, entire_texts()]
+    rows = spark.createDataFrame([(k, t) for group in known for k, own in group.items() for t in own], "license string, text string")
     form = canonical(F.col("text"))
     return rows.select("license", F.length(form).alias("size"), F.sha2(form, 256).alias("digest")).dropDuplicates(["digest"])
 

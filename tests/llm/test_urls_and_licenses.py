@@ -71,10 +71,26 @@ def test_rules_and_link_scores(spark):
 
 
 def test_licences_up_to_spelling(spark):
-    mit = L.TEXTS["MIT"]
+    mit = L.entire_texts()["MIT"][0].strip()
     changed = "The MIT Licence (MIT)\n\nCopyright (c) 2024 Jo Example\n\n" + mit.replace("sublicense", "sublicence").replace('"', "'").upper()
     rows = [(1, mit), (2, changed), (3, mit[:-40]), (4, "Some words.\nreleased under the MIT licence\nMore."), (5, "the license"), (6, None), (7, ""),
             (8, "Licensed under CC BY-NC 4.0."), (8, "Licensed under CC BY-NC 4.0."), (9, "Released under the MIT License. Not really")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, license int")
     got = {r.doc_id: (r.license, r.line_licenses) for r in L.find_licenses(docs, L.known_licenses(spark)).collect()}
     assert got == {1: ("MIT", []), 2: ("MIT", []), 4: (None, ["MIT"]), 8: ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"])}
+
+
+def test_every_entire_text_is_found(spark):
+    """Copies differ in case, line breaks, marks and the copyright line; a text with a word more is not the licence."""
+    texts = {name: own[0] for name, own in L.entire_texts().items()}
+    rows, want = [], {}
+    for i, (name, text) in enumerate(texts.items()):
+        filled = text.replace("[yyyy] [name of copyright owner]", "2021 Jo Example").replace("<year>, <owner>", "2020, Jo Example")
+        changed = "\n".join(re.sub(r"[\"',;]", " ", line).upper() + "  " for line in filled.split("\n"))
+        rows += [(3 * i, text), (3 * i + 1, changed), (3 * i + 2, text + " indeed")]
+        want |= {3 * i: name, 3 * i + 1: name}
+    rows += [(1000, texts["Apache-2.0"].split("APPENDIX")[0]), (1001, texts["GPL-3.0"].split("END OF TERMS")[0]), (1002, "long text " * 200_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.license for r in L.find_licenses(docs, L.known_licenses(spark)).collect() if r.license}
+    assert len(texts) >= 12 and got == want | {1000: "Apache-2.0", 1001: "GPL-3.0"}
+    assert L.find_licenses(docs.limit(0), L.known_licenses(spark)).count() == 0

@@ -11,7 +11,7 @@ from aerolake.functions import columns as C
 from aerolake.operators import clean
 from aerolake.plans import frames
 from aerolake.plans import lakehouse as L
-from aerolake.session import tune, work_root
+from aerolake.session import staged, tune, work_root
 from aerolake.sources import catalog, history, store, tables
 from aerolake.sources.cell_log import CellLog
 
@@ -67,6 +67,36 @@ def read_serving_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.decode_cells(read_store(spark, source_dir))
 
 
+def audit_store(held: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
+    """How the stored cells of each site and feed compare with its newest cleaned reading.
+
+    ``status`` tells whether the stored event time is missing, stale, current or
+    ahead, or that there is no reading to compare with (unmatched).
+    ``cells_to_write`` counts the cells that a backfill would add or change.
+    """
+    held = held.where(F.col("store_table") == store.SILVER_STORE)
+    newest = staged(reduce(DataFrame.unionByName, [
+        store.SILVER_LAYOUTS[feed].cells(store.newest_rows(rows, SILVER_TIE_BREAK[feed])) for feed, rows in silver.items()]), "newest-cells")
+    event_ts = F.when(F.col("qualifier") == "event_ts", C.bytes_to_long("cell_value"))
+    # Three short lists with the same key, stacked and grouped once instead of joined.
+    about = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        held.select("row_key", event_ts.alias("stored_ms")),
+        newest.select("row_key", F.col("new_ms").alias("newest_ms")),
+        store.changed_cells(held, newest).select("row_key", F.lit(1).alias("change")),
+    ]).groupBy("row_key").agg(F.max("stored_ms").alias("stored"), F.max("newest_ms").alias("newest"), F.count("change").alias("cells_to_write"))
+    stored, new = F.col("stored"), F.col("newest")
+    status = (F.when(new.isNull(), "unmatched").when(stored.isNull(), "missing").when(stored < new, "stale")
+              .when(stored == new, "current").otherwise("ahead"))
+    return about.select("row_key", F.timestamp_millis(stored).alias("stored_event_ts"), F.timestamp_millis(new).alias("newest_event_ts"),
+                        status.alias("status"), "cells_to_write")
+
+
+def audit_serving_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find sites whose values in the latest-value store are missing, outdated or wrong, by the cleaned tables."""
+    tune(spark)
+    return audit_store(read_store(spark, source_dir), {feed: frames.silver(spark, source_dir, feed) for feed in store.SILVER_LAYOUTS})
+
+
 def document_rows(weather: DataFrame) -> DataFrame:
     """Cleaned weather readings shaped as latest documents keyed by the rounded site."""
     return weather.select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolake.feeds import FEEDS
 from aerolake.operators import messages, payloads
+from aerolake.operators.nearest import nearest_reading
 from aerolake.operators.spells import high_spells
 from aerolake.plans import analyses, ingest, model_jobs
 from aerolake.sources import landing
@@ -20,7 +21,8 @@ from oracle import assert_same, run_reference
 T0 = dt.datetime(2026, 3, 4, 10)
 
 
-@pytest.mark.parametrize("name", ["aqi_alert_episodes", "hourly_site_panel", "verify_weather_forecasts", "congestion_pollution_effect"])
+@pytest.mark.parametrize("name", ["aqi_alert_episodes", "hourly_site_panel", "verify_weather_forecasts", "congestion_pollution_effect",
+                                  "estimate_missing_aqi"])
 def test_analyses_of_odd_tables(spark, odd_dir, name):
     cols, rows = run_reference(odd_dir, name)
     assert_same(getattr(analyses, name)(spark, odd_dir), cols, rows)
@@ -36,6 +38,18 @@ def test_spells_cross_chunks(spark):
         assert minutes == [[0, 29, 3, 5.0, "cleared"], [35, 35, 1, 4.0, "silent"], [70, 134, 4, 6.0, "open"]]
 
 
+def test_nearest_readings_at_the_edges_of_the_map(spark):
+    # Made-up places: on both sides of the 180th meridian, around a pole, at equal distance, outside the map.
+    rows = [(10.0, 179.99, 0), (89.99, 0.0, 0), (0.0, 0.0, 0), (95.0, 0.0, 0), (50.0, 8.0, 0)]
+    readings = [(10.0, -179.99, 60, 3.0), (89.99, 180.0, 0, 4.0), (0.0, 0.01, 60, 5.0), (0.0, -0.01, -60, 2.0), (0.0, -0.01, -60, 1.0),
+                (0.0, 0.001, 901, 5.0), (95.0, 0.0, 0, 1.0), (50.0, 8.1, 0, 1.0), (50.0, 8.0, 0, None)]
+    rows = spark.createDataFrame([(a, b, T0 + dt.timedelta(seconds=s)) for a, b, s in rows], "lat double, lon double, event_ts timestamp")
+    readings = spark.createDataFrame([(a, b, T0 + dt.timedelta(seconds=s), v) for a, b, s, v in readings * 2],
+                                     "lat double, lon double, event_ts timestamp, v double")
+    got = {(r.lat, r.lon): (r.distance_m, r.near_value) for r in nearest_reading(rows, readings, "v", 5000, 900).collect()}
+    assert got == {(10.0, 179.99): (2190, 3.0), (89.99, 0.0): (2224, 4.0), (0.0, 0.0): (1112, 1.0), (95.0, 0.0): (None, None), (50.0, 8.0): (None, None)}
+
+
 def test_responses_are_published_and_landed_once(spark, small_dir, scratch):
     given = ingest.read_payloads(spark, small_dir)
     first, second = given.where("fetch_id % 2 = 0"), given

@@ -68,3 +68,8 @@ def test_odd_rows(spark):
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101), (5, 5), (None, 1)], "a long, b long")
     assert {(r.id, r.root) for r in components(edges).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}
+
+
+def test_bucket_keys_are_never_broadcast(spark):
+    found = N.sketches(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert "Broadcast" not in N._bucket_rows(found)._jdf.queryExecution().executedPlan().toString()

@@ -88,7 +88,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                     found = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                     yield pa.record_batch([pa.array(hashes[found].view(np.int64)), words.take(pa.array(number[found]))], ["reduced", "word"])
 
-    pairs = vocabulary.select("word").mapInArrow(neighbours, "reduced long, word string").join(held, "reduced")
+    # Words have many neighbours: by the size of its files the vocabulary may look small enough to broadcast, but they aren't.
+    pairs = vocabulary.select("word").mapInArrow(neighbours, "reduced long, word string").join(held.hint("merge"), "reduced")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
@@ -101,9 +102,9 @@ def _roots(forms: DataFrame, folder: str) -> DataFrame:
     for step in range(6):
         chains = staged(chains, f"chains-{step}", folder)
         ahead = chains.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        if chains.join(ahead, "root", "left_semi").isEmpty():
+        if chains.join(ahead.hint("merge"), "root", "left_semi").isEmpty():
             break
-        chains = chains.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+        chains = chains.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"))
     return chains
 
 
@@ -123,9 +124,9 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, fewest: int = 3) -> Da
     vocabulary = staged(count_words(docs, shortest, fewest), "vocabulary", folder)
     near = near_words(vocabulary).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("back"), F.col("near").alias("form"))).alias("best"))
-    judged = vocabulary.join(near, "word", "left").withColumn("form_n", -F.col("best.back"))
+    judged = vocabulary.join(near.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.back"))
     leads = F.col("form_n") >= 2 * F.col("n")
     judged = staged(judged.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                                   F.when(leads, F.col("best.form")).alias("form"), F.when(leads, F.col("form_n")).alias("form_n")), "judged", folder)
-    return judged.join(_roots(judged.where("form is not null"), folder), "word", "left").select(
+    return judged.join(_roots(judged.where("form is not null"), folder).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from aerolake.llm.spelling import spelling_variants
+from aerolake.llm.spelling import near_words, spelling_variants
 
 
 def one_edit(word: str) -> set[str]:
@@ -49,3 +49,10 @@ def test_variants_equal_a_comparison_of_all_words(spark):
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([(1, None), (2, "ab 12345")], "doc_id long, text string")).count() == 0
     assert spelling_variants(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_neighbours_are_never_broadcast(spark):
+    vocabulary = spark.createDataFrame([("abcde", 5), ("abcdf", 3)], "word string, n long")
+    near = near_words(vocabulary)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in near.collect()} == {("abcde", "abcdf", 3), ("abcdf", "abcde", 5)}

@@ -12,11 +12,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.feeds import TRAFFIC
 from aerolake.ml import model as aqi_model
 from aerolake.operators import windows
 from aerolake.sources.cell_log import CellLog
 from aerolake.streaming import jobs as S
-from aerolake.streaming.source import LOG_SCHEMA
+from aerolake.streaming import sinks, stateful
+from aerolake.streaming.source import LOG_SCHEMA, feed_stream
 
 T0 = dt.datetime(2026, 3, 4, 10, 0, 0)
 
@@ -65,6 +67,19 @@ def test_imputation_follows_event_time_not_arrival(spark, scratch):
     assert [value for value, _ in got] == [10, 20, 20, 50, 50]
 
 
+def test_many_sites_share_one_state(spark, scratch):
+    sites = [f"44.0,{i}.0" for i in range(150)] + [f"45.0,{i}.0" for i in range(150)]
+    source = _source(spark, scratch, [[_traffic(_at(0), i, site=site) for i, site in enumerate(sites)],
+                                      [_traffic(_at(1), None, site=site) for site in sites], [END]])
+    rows = stateful.impute_last_value(feed_stream(source.read(spark, TRAFFIC), TRAFFIC), in_order=True)
+    query = sinks.start(rows, f"{scratch}/checkpoint", path=f"{scratch}/rows")
+    sinks.run_to_end(query)
+    kept = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"] if op["operatorName"] == "applyInPandasWithState"]
+    assert kept[0] <= stateful.SITE_GROUPS < len(sites)
+    got = spark.read.parquet(f"{scratch}/rows").where(F.col("event_ts") == F.lit(_at(1))).collect()
+    assert {r.location: r.current_travel_time_imputed for r in got} == {site: i for i, site in enumerate(sites)}
+
+
 def test_idle_site_starts_afresh_and_accepts_older_rows(spark, scratch):
     got = _imputed(spark, scratch, [[_traffic(_at(0), 10)], [_traffic(_at(30), 5, site="2.0,2.0"), _traffic(_at(1), None)],
                                     [_traffic(_at(40), None)]], idle_ms=S.TEN_MINUTES_MS)

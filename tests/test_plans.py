@@ -6,9 +6,11 @@ import glob
 
 import pytest
 
-from aerolake.feeds import FEEDS, GOLD_TABLE
+from aerolake.feeds import FEEDS, GOLD_TABLE, TRAFFIC
+from aerolake.operators import clean, messages
 from aerolake.plans import frames, jobs, serving
 from aerolake.plans import lakehouse as L
+from aerolake.sources import tables
 
 BANNED = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "SinglePartition"]
 
@@ -41,3 +43,9 @@ def test_refresh_registers_what_it_builds(spark, small_dir, scratch):
     paths = {f"silver.{spec.silver_table}": house.silver(feed) for feed, spec in FEEDS.items()} | {f"gold.{GOLD_TABLE}": house.gold()}
     assert report == {name: (spark.read.parquet(path).count(), len(glob.glob(f"{path}/event_date=*"))) for name, path in paths.items()}
     assert report["silver.air_quality_clean"][0] == frames.silver(spark, small_dir, "air").count() > 0
+
+
+def test_filters_do_not_parse_messages_again(spark, small_dir):
+    log = tables.read_table(spark, small_dir, "topic_messages")
+    cleaned = clean.filter_required_keys(clean.with_site_and_time(messages.decode_feed(log, TRAFFIC), TRAFFIC))
+    assert _plan(cleaned).count("from_json(") == 1

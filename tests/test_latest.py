@@ -19,3 +19,12 @@ def test_newest_rows_come_first_and_previews_are_actual_rows(spark):
     some = [tuple(r) for r in latest.preview_rows(df, 3).collect()]
     assert len(set(some)) == 3 and set(some) <= set(rows)
     assert latest.preview_rows(df.limit(0)).count() == 0
+
+
+def test_slot_ends_are_few_and_hit_by_every_interval_that_holds_a_row(spark):
+    seconds = [0, 1, 2, 50, 51, 99, 100, 130, 260, 299, 777]
+    df = spark.createDataFrame([(1.0, 2.0, T0 + dt.timedelta(seconds=s)) for s in seconds], "lat double, lon double, event_ts timestamp")
+    kept = sorted((r.event_ts - T0).total_seconds() for r in latest.slot_ends(df.repartition(3), 100).collect())
+    assert kept == [0, 99, 100, 130, 260, 299, 777]
+    for start in range(-100, 800):
+        assert any(start <= s <= start + 100 for s in seconds) == any(start <= s <= start + 100 for s in kept)

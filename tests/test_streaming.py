@@ -144,6 +144,14 @@ def test_gold_features_follow_event_time(spark, scratch):
     assert (row.label_aqi, row.aqi_lag_1, row.aqi_lag_2, row.current_travel_time_roll_mean_4) == (2.0, 1.0, 3.0, (41 + 31 + 21 + 11) / 4)
 
 
+def test_busy_site_is_joined_with_few_of_its_matches(spark, scratch):
+    crowd = [make(_at(i / 60)) for i in range(60) for make in (_air, _uv, lambda ts: _traffic(ts, 10))]
+    rows = S.joined_feature_inputs(spark, _source(spark, scratch, [[_weather(_at(1)), *crowd], *ENDS]), f"{scratch}/out", every_match=False)
+    found = S._drain_to_folder(rows.select("event_ts", "current_travel_time_imputed", "label_aqi", "uv_index"), f"{scratch}/joined")
+    found = [tuple(r) for r in found.where("event_ts < '2026-03-05'").collect()]
+    assert set(found) == {(_at(1), 10, 2.0, 4.0)} and len(found) <= 4
+
+
 def test_scored_stream_keeps_history_latest_documents_and_a_monitor(spark, scratch):
     rows = spark.createDataFrame([(float(i % 4), *[float(i)] * len(aqi_model.FEATURES)) for i in range(20)], [aqi_model.LABEL, *aqi_model.FEATURES])
     aqi_model.save(spark, aqi_model.train(rows, trees=2, depth=2), f"{scratch}/models")

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,6 +28,19 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     assert encoder.encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_memory_of_words_stays_bounded_and_common_ones_are_learned_once(monkeypatch):
+    monkeypatch.setattr("aerolake.llm.tokens.REMEMBERED", 300)
+    monkeypatch.setattr("aerolake.llm.tokens.CHUNK", 1000)
+    encoder, whole, rng = TextEncoder(tokenizer_source(FILES[0])), Tokenizer.from_str(tokenizer_source(FILES[0])), random.Random(6)
+    learned: list[str] = []
+    keep = encoder._plain_ids
+    monkeypatch.setattr(encoder, "_plain_ids", lambda words: learned.extend(words.to_pylist()) or keep(words))
+    texts = [" ".join(["the", "Straße,", *("".join(rng.choices("abcdeé", k=9)) for _ in range(8)), "end\nof"]) for _ in range(400)] + [None]
+    got = list(encoder.stream(pa.array(texts)))
+    assert got == [np.array(whole.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert len(encoder.words) < 600 and learned.count("Straße,") == 1
+
+
 def test_fullest_combination_equals_brute_force():
     rng = random.Random(2)
     for _ in range(300):
